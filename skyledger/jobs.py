@@ -19,6 +19,8 @@ from skyledger.functions.dates import DEFAULT_AS_OF
 from skyledger.operators import itineraries as it
 from skyledger.operators import reports as rp
 from skyledger.operators import searches as se
+from skyledger.plans import catalog, job, workspace
+from skyledger.plans.store import ReportStore
 from skyledger.sources.tables import Sources, load_sources
 
 AsOf = str | _dt.date | None
@@ -233,3 +235,60 @@ def route_demand_funnel(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_
     routes = _routes(spark, folder, as_of)
     searches = _intl_searches(spark, folder)
     return se.route_demand_funnel(searches, routes, se.pre_purchase_searches(routes, searches))
+
+
+# Payloads, publishing and the report run --------------------------------------
+
+
+def report_catalog(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """All fifteen reports as keyed JSON payloads."""
+    return catalog.report_catalog(catalog.build_inputs(_sources(spark, folder), as_of))
+
+
+def legacy_report_payloads(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The fifteen payloads in the old single-quoted style."""
+    return catalog.legacy_report_payloads(catalog.build_inputs(_sources(spark, folder), as_of))
+
+
+def _fresh_store(spark: SparkSession, sources: Sources, store_root: str | None) -> ReportStore:
+    store = ReportStore(spark, store_root or workspace.new_run_folder(spark, "report-store"))
+    if store.current_version() is None:
+        store.initialize(sources.report_kv)
+    return store
+
+
+def publish_reports_by_key(
+    spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """The report store after replacing the fifteen report keys with ``as_of``'s payloads.
+
+    The store lives at ``store_root``; by default a new store below the
+    session's checkpoint folder is created from the folder's ``report_kv``.
+    """
+    s = load_sources(spark, folder, with_store=True)
+    store = _fresh_store(spark, s, store_root)
+    store.publish(report_catalog(spark, folder, as_of))
+    return store.read()
+
+
+def ticket_report_job(
+    spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Run the nightly report job against a report store and return the store afterwards."""
+    s = load_sources(spark, folder, with_store=True)
+    store = _fresh_store(spark, s, store_root)
+    job.run_ticket_reports(spark, s, store, as_of)
+    return store.read()
+
+
+def report_backfill(
+    spark: SparkSession,
+    folder: str,
+    first: AsOf = "2017-11-01",
+    last: AsOf = DEFAULT_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """The fifteen payloads for every report date from ``first`` to ``last``."""
+    out = output or workspace.new_run_folder(spark, "report-backfill")
+    job.backfill_reports(spark, _sources(spark, folder), first, last, out)
+    return job.read_backfill(spark, out)

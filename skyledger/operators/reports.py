@@ -14,6 +14,7 @@ from skyledger.functions.histograms import in_bucket, labelled_histogram, wide_h
 from skyledger.functions.ranking import DEFAULT_K, top_k
 from skyledger.functions.timetext import days_between
 from skyledger.operators.itineraries import LAYOVER_BUCKETS, connecting_orders
+from skyledger.operators.searches import search_counts_by_device
 
 # Booking lead time in days, lower edges closed (negative lead times land in 3days).
 LEAD_TIME_BUCKETS = [
@@ -150,11 +151,15 @@ def trip_duration_histogram(durations: DataFrame) -> DataFrame:
 
 def search_conversion(intl_searches: DataFrame, buyers: DataFrame) -> DataFrame:
     """Distinct searching devices split into recent buyers and the rest (NULL is one device)."""
-    devices = intl_searches.select("phoneid").distinct()
+    return search_conversion_from_counts(search_counts_by_device(intl_searches), buyers)
+
+
+def search_conversion_from_counts(per_device: DataFrame, buyers: DataFrame) -> DataFrame:
+    """:func:`search_conversion` from per-device search counts (one row per device)."""
     b = buyers.where(F.col("user_id").isNotNull()).select(
         F.col("user_id").alias("phoneid"), F.lit(1).alias("bought")
     )
-    return devices.join(b, "phoneid", "left").agg(
+    return per_device.select("phoneid").join(b, "phoneid", "left").agg(
         F.sum(F.when(F.col("bought").isNull(), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("nobuyusers"),
         F.count("bought").alias("buyusers"),
     )
@@ -162,7 +167,11 @@ def search_conversion(intl_searches: DataFrame, buyers: DataFrame) -> DataFrame:
 
 def non_buyer_search_frequency(intl_searches: DataFrame, buyers: DataFrame) -> DataFrame:
     """Histogram of searches per device that is not a recent buyer (NULL device kept)."""
-    per_device = intl_searches.groupBy("phoneid").agg(F.count(F.lit(1)).alias("searchnum"))
+    return non_buyer_search_frequency_from_counts(search_counts_by_device(intl_searches), buyers)
+
+
+def non_buyer_search_frequency_from_counts(per_device: DataFrame, buyers: DataFrame) -> DataFrame:
+    """:func:`non_buyer_search_frequency` from per-device search counts."""
     b = buyers.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("phoneid"))
     non_buyers = per_device.join(b, "phoneid", "left_anti")
     return wide_histogram(non_buyers, F.col("searchnum"), SEARCH_FREQUENCY_BUCKETS, closed="both")

@@ -22,29 +22,36 @@ def international_searches(searches: DataFrame) -> DataFrame:
     return searches.where(F.col("interroute") == F.lit(INTERNATIONAL_FLAG))
 
 
-def pre_purchase_searches(routes: DataFrame, intl_searches: DataFrame) -> DataFrame:
-    """Per order, its buyer's searches of the sold route on or before the purchase day.
+def daily_route_searches(intl_searches: DataFrame) -> DataFrame:
+    """Searches counted per (device, depcity, arrcity, log day); rows with a NULL key are dropped.
 
-    Every route row pairs with every search where ``phoneid = user_id``,
-    ``depcity = dep_code``, ``arrcity = arr_code`` and the search day is on or
-    before the date of ``create_time``. ``searchnum`` counts pairs,
-    ``old_searchtime`` is the earliest paired search day and ``ordertime`` the
-    latest paired purchase day. Orders without a pair are absent.
-
-    Plan: searches are first counted per (device, route, day); distinct
-    (device, route, purchase day) keys of the route rows are matched to those
-    daily counts with the day inequality, giving a cumulative count and first
-    day per key; route rows then join that on all four keys. The inequality
-    join therefore works on at most days x days rows per (device, route), and
-    never on raw search rows.
+    This map-side-combined table is the only form in which the search log
+    meets the route rows, and it does not depend on the report date.
     """
-    daily = (
+    return (
         intl_searches.where(
             F.col("phoneid").isNotNull() & F.col("depcity").isNotNull() & F.col("arrcity").isNotNull()
         )
         .groupBy("phoneid", "depcity", "arrcity", "dt")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def search_counts_by_device(intl_searches: DataFrame) -> DataFrame:
+    """Searches per device (``phoneid``, NULL being one device) as ``searchnum``."""
+    return intl_searches.groupBy("phoneid").agg(F.count(F.lit(1)).alias("searchnum"))
+
+
+def match_route_searches(routes: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per order, matching searches of its buyer on its route up to the purchase day.
+
+    ``daily`` is :func:`daily_route_searches`. Distinct (device, route,
+    purchase day) keys of the route rows are matched to the daily counts with
+    the day inequality, giving a cumulative count and first day per key; the
+    route rows then join that on all four keys. The inequality join therefore
+    sees at most (purchase days x search days) rows per (device, route) and
+    never raw search rows, whatever share of the log one device holds.
+    """
     rows = routes.select(
         "order_id",
         "user_id",
@@ -80,6 +87,18 @@ def pre_purchase_searches(routes: DataFrame, intl_searches: DataFrame) -> DataFr
     )
 
 
+def pre_purchase_searches(routes: DataFrame, intl_searches: DataFrame) -> DataFrame:
+    """Per order, its buyer's searches of the sold route on or before the purchase day.
+
+    Every route row pairs with every search where ``phoneid = user_id``,
+    ``depcity = dep_code``, ``arrcity = arr_code`` and the search day is on or
+    before the date of ``create_time``. ``searchnum`` counts pairs,
+    ``old_searchtime`` is the earliest paired search day and ``ordertime`` the
+    latest paired purchase day. Orders without a pair are absent.
+    """
+    return match_route_searches(routes, daily_route_searches(intl_searches))
+
+
 def daily_search_volume(searches: DataFrame) -> DataFrame:
     """Per log day: rows, international rows, distinct devices and accounts, late rows."""
     return searches.groupBy("dt").agg(
