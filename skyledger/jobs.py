@@ -16,12 +16,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import DEFAULT_AS_OF
+from skyledger.operators import approximate as approx
 from skyledger.operators import itineraries as it
+from skyledger.operators import network, quality
 from skyledger.operators import reports as rp
 from skyledger.operators import searches as se
 from skyledger.plans import catalog, job, workspace
 from skyledger.plans.store import ReportStore
+from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
 from skyledger.sources.tables import Sources, load_sources
+from skyledger.streaming import searches as stream
 
 AsOf = str | _dt.date | None
 
@@ -292,3 +296,135 @@ def report_backfill(
     out = output or workspace.new_run_folder(spark, "report-backfill")
     job.backfill_reports(spark, _sources(spark, folder), first, last, out)
     return job.read_backfill(spark, out)
+
+
+# Source checks ----------------------------------------------------------------
+
+
+def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column profile of the four report sources."""
+    s = _sources(spark, folder)
+    return quality.source_quality_audit(
+        {"air_order": s.orders, "air_order_leg": s.legs, "flight_search_log": s.searches, "airport_info": s.airports}
+    )
+
+
+def parsed_order_legs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed legs with quarantine reasons; clean and quarantined rows are written apart.
+
+    Clean rows go to ``<output>/legs`` (partitioned by nothing, typed) and
+    quarantined rows with their reason to ``<output>/quarantine``; both are
+    read back together as the result.
+    """
+    s = _sources(spark, folder)
+    out = output or workspace.new_run_folder(spark, "parsed-legs")
+    parsed = quality.parsed_order_legs(s.legs, s.orders)
+    quality.write_parsed_legs(parsed, out)
+    return quality.read_parsed_legs(spark, out)
+
+
+# Approximate and sampled views --------------------------------------------------
+
+
+def approx_top_searched_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Top destination cities by approximate distinct accounts."""
+    return approx.approx_top_searched(_intl_searches(spark, folder), _sources(spark, folder).airports, "arrcity")
+
+
+def approx_search_conversion(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Searcher/buyer split from distinct-count sketches."""
+    return approx.approx_search_conversion(_intl_searches(spark, folder), _buyers(spark, folder, as_of))
+
+
+def lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate lead-time percentiles per trip type."""
+    return approx.lead_time_quantiles(_intl(spark, folder))
+
+
+def fare_quantiles_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate fare percentiles per departure airport."""
+    return approx.fare_quantiles_by_origin(_intl(spark, folder))
+
+
+def heavy_hitter_search_routes(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
+    """Airport pairs with at least ``share`` of international searches."""
+    return approx.heavy_hitter_routes(_intl_searches(spark, folder), share)
+
+
+def stratified_search_sample(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
+    """One percent of international searches per destination airport."""
+    return approx.stratified_sample(_intl_searches(spark, folder), "arrcity", 0.01, seed)
+
+
+# Network analyses ---------------------------------------------------------------
+
+
+def device_identity_clusters(spark: SparkSession, folder: str, max_accounts: int = 20) -> DataFrame:
+    """Devices and accounts linked into identity clusters."""
+    edges = network.identity_edges(_sources(spark, folder).searches, max_accounts)
+    return network.identity_clusters(edges)
+
+
+def airport_hub_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk importance of airports in the sold-leg network."""
+    return network.airport_hub_rank(_intl(spark, folder))
+
+
+def min_legs_between_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest sold legs between every reachable airport pair."""
+    return network.min_legs_between_airports(_intl(spark, folder))
+
+
+# Streaming ----------------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, name: str, start) -> str:
+    run = workspace.new_run_folder(spark, name)
+    query = start(f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return f"{run}/table"
+
+
+def stream_international_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-destination international searches and devices, maintained from the search-log stream."""
+    searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
+    table = _run_stream(
+        spark, "stream-search-counts", lambda t, c: stream.international_search_counts(searches, t, c)
+    )
+    return stream.read_search_counts(spark, table)
+
+
+def stream_search_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The search-log stream with double-logged rows removed."""
+    searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
+    table = _run_stream(spark, "stream-search-dedup", lambda t, c: stream.deduplicated_searches(searches, t, c))
+    return spark.read.schema(SEARCH_SCHEMA).parquet(table) if workspace.path_exists(spark, table) else (
+        spark.createDataFrame([], SEARCH_SCHEMA)
+    )
+
+
+def stream_search_conversion(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Searcher/buyer split kept current from the search-log stream."""
+    searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
+    buyers = _buyers(spark, folder, as_of)
+    table = _run_stream(
+        spark, "stream-search-conversion", lambda t, c: stream.search_conversion_stream(searches, buyers, t, c)
+    )
+    return stream.read_search_conversion(spark, table, buyers)
+
+
+def stream_hourly_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """International searches per hour and destination, late rows included."""
+    searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
+    table = _run_stream(spark, "stream-hourly-searches", lambda t, c: stream.hourly_search_counts(searches, t, c))
+    return stream.read_hourly_counts(spark, table)
+
+
+def stream_leg_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """International legs staged incrementally from the leg stream."""
+    legs = stream.read_stream(spark, folder, "air_order_leg", LEG_SCHEMA)
+    orders = _sources(spark, folder).orders
+    table = _run_stream(spark, "stream-leg-staging", lambda t, c: stream.stage_legs(legs, orders, t, c))
+    if not workspace.path_exists(spark, table):
+        return _intl(spark, folder).limit(0)
+    return stream.read_staged_legs(spark, table)

@@ -424,3 +424,36 @@ SELECT phoneid, session_no::INTEGER AS session_no, min(search_time) AS start_tim
                            THEN depcity || '|' || arrcity END)::BIGINT AS routes
 FROM m GROUP BY phoneid, session_no
 """
+
+SEARCH_COUNTS_BY_DESTINATION_SQL = """
+SELECT arrcity, count(*)::BIGINT AS searches, count(DISTINCT phoneid)::BIGINT AS devices
+FROM flight_search_log WHERE interroute = 'false' GROUP BY arrcity
+"""
+
+DISTINCT_SEARCHES_SQL = "SELECT DISTINCT * FROM flight_search_log"
+
+HOURLY_SEARCH_COUNTS_SQL = """
+SELECT date_trunc('hour', search_time) AS window_start, arrcity, count(*)::BIGINT AS searches
+FROM flight_search_log WHERE interroute = 'false' GROUP BY 1, 2
+"""
+
+HEAVY_HITTER_SEARCH_ROUTES_SQL = """
+WITH p AS (
+  SELECT depcity, arrcity, count(*) AS searches FROM flight_search_log
+  WHERE interroute = 'false' AND depcity IS NOT NULL AND arrcity IS NOT NULL GROUP BY 1, 2
+)
+SELECT depcity, arrcity, searches::BIGINT AS searches FROM p
+WHERE searches >= 0.001 * (SELECT sum(searches) FROM p)
+"""
+
+PARSED_ORDER_LEGS_SQL = f"""
+SELECT d.order_id, d.passenger_uid, d.triptype, d.tripsequency, d.dep_city_name, d.arr_city_name,
+       d.dep_code, d.arr_code, {_parse("dep_time")}, {_parse("arr_time")}, {_parse("create_time")},
+       d.price, d.dep_country_type, d.arr_country_type,
+       CASE WHEN NOT (coalesce(regexp_full_match(d.dep_time, {_TIME_RE}) AND try_strptime(d.dep_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+                  AND coalesce(regexp_full_match(d.arr_time, {_TIME_RE}) AND try_strptime(d.arr_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+                  AND coalesce(regexp_full_match(d.create_time, {_TIME_RE}) AND try_strptime(d.create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false))
+            THEN 'bad_time'
+            WHEN d.order_id NOT IN (SELECT order_id FROM air_order) THEN 'no_order' END AS reason
+FROM air_order_leg d
+"""

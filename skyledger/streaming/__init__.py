@@ -1,0 +1 @@
+"""Structured Streaming versions of the search-log and leg-staging jobs."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from skyledger import jobs
 from skyledger.operators import sql
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
+from tests.conftest import data_root
 
 # (job, statement, ordered): ordered results are ranked top-k lists.
 CASES = [
@@ -45,15 +48,19 @@ CASES = [
     (jobs.layover_histogram, sql.LAYOVER_HISTOGRAM_SQL, False),
     (jobs.passenger_journeys, sql.PASSENGER_JOURNEYS_SQL, False),
     (jobs.search_sessions, sql.SEARCH_SESSIONS_SQL, False),
+    (jobs.parsed_order_legs, sql.PARSED_ORDER_LEGS_SQL, False),
+    (jobs.heavy_hitter_search_routes, sql.HEAVY_HITTER_SEARCH_ROUTES_SQL, False),
+    (jobs.stream_international_search_counts, sql.SEARCH_COUNTS_BY_DESTINATION_SQL, False),
+    (jobs.stream_search_dedup, sql.DISTINCT_SEARCHES_SQL, False),
+    (jobs.stream_search_conversion, sql.SEARCH_CONVERSION_SQL, False),
+    (jobs.stream_hourly_search_counts, sql.HOURLY_SEARCH_COUNTS_SQL, False),
+    (jobs.stream_leg_staging, sql.INTERNATIONAL_LEGS_SQL, False),
 ]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,statement,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, statement, ordered, folder_name):
-    from tests.conftest import data_root
-    import os
-
     folder = os.path.join(data_root(), folder_name)
     actual = rows_of(job(spark, folder))
     expected = duckdb_rows(folder, statement)
