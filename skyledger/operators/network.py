@@ -67,7 +67,7 @@ def route_weights(intl: DataFrame) -> DataFrame:
     )
 
 
-def airport_hub_rank(intl: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def airport_hub_rank(intl: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Stationary random-walk score of airports over sold legs (weighted PageRank).
 
     ``score(b) = (1 - d) / N + d * (sum_a score(a) w(a, b) / out(a) + D / N)``

@@ -15,6 +15,7 @@ Date-independent inputs are staged once and shared by all dates.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import as_date, day_range
 from skyledger.operators import itineraries as it
 from skyledger.operators import searches as se
-from skyledger.plans.catalog import REPORTS, build_inputs, dated, for_date, report_catalog
+from skyledger.plans.catalog import REPORTS, build_inputs, for_date, report_catalog
 from skyledger.plans.store import ReportStore
 from skyledger.plans.workspace import StagingArea
 from skyledger.sources.tables import Sources
@@ -69,13 +70,15 @@ def backfill_reports(
     last: str | _dt.date,
     output: str,
     staging_root: str | None = None,
+    parallel_days: int = 1,
 ) -> None:
     """Write ``(keyv, payload)`` for every day from ``first`` to ``last`` below ``output``.
 
-    ``output`` is partitioned by ``as_of``; each date's partition is replaced
-    on its own (dynamic partition overwrite), so rerunning a range rewrites
-    exactly those dates. Reports that do not depend on the date are computed
-    once and written under every date.
+    Each date is its own partition folder ``<output>/as_of=<date>``, replaced
+    as a whole when that date is rerun, so dates never conflict and
+    ``parallel_days`` of them may run as concurrent Spark jobs. Reports
+    that do not depend on the date are computed once and written under every
+    date.
     """
     days = day_range(first, last)
     if not days:
@@ -85,17 +88,18 @@ def backfill_reports(
     with StagingArea(spark, staging_root) as staging:
         base = stage_inputs(staging, sources, days[0])
         fixed = staging.stage(report_catalog(base, static), "fixed_payloads")
-        for day in days:
-            inputs = for_date(base, day)
-            payloads = fixed.unionByName(report_catalog(inputs, moving))
-            (
-                dated(payloads, day)
-                .coalesce(1)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("as_of")
-                .parquet(output)
-            )
+
+        def write_day(day: _dt.date) -> None:
+            payloads = fixed.unionByName(report_catalog(for_date(base, day), moving))
+            payloads.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/as_of={day.isoformat()}")
+
+        if parallel_days <= 1:
+            for day in days:
+                write_day(day)
+            return
+        with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+            for done in [pool.submit(write_day, day) for day in days]:
+                done.result()
 
 
 def read_backfill(spark: SparkSession, output: str) -> DataFrame:

@@ -162,7 +162,8 @@ def stage_legs(
     state), so every row is written exactly once through the file sink's
     commit log.
     """
-    staged = it.international_legs(orders, legs)
+    # One task per date writes that date's files, instead of every task writing every date.
+    staged = it.international_legs(orders, legs).repartition("dt")
     return _start(
         staged,
         "append",
