@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import DEFAULT_AS_OF
 from skyledger.operators import approximate as approx
+from skyledger.operators import buyers, demand, fares
 from skyledger.operators import itineraries as it
 from skyledger.operators import network, quality
 from skyledger.operators import reports as rp
@@ -428,3 +429,28 @@ def stream_leg_staging(spark: SparkSession, folder: str) -> DataFrame:
     if not workspace.path_exists(spark, table):
         return _intl(spark, folder).limit(0)
     return stream.read_staged_legs(spark, table)
+
+
+# Models and forecasts -----------------------------------------------------------
+
+
+def purchase_propensity(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Learned probability that each searching device buys within thirty days of ``as_of``."""
+    scores, _ = buyers.purchase_propensity(_intl_searches(spark, folder), _intl(spark, folder), as_of)
+    return scores
+
+
+def traveler_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Buyers clustered into ``k`` travel segments."""
+    segments, _ = buyers.traveler_segments(_intl(spark, folder), _intl_searches(spark, folder), k)
+    return segments
+
+
+def route_demand_forecast(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Daily searches and sold route rows per airport pair for four weeks after ``as_of``."""
+    return demand.route_demand_forecast(spark, _intl_searches(spark, folder), _routes(spark, folder, as_of), as_of)
+
+
+def fare_outlier_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg fares flagged when far from their route, cabin and lead-time group."""
+    return fares.fare_outliers(_intl(spark, folder), _intl_searches(spark, folder))
