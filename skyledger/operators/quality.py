@@ -22,7 +22,7 @@ def column_format_ok(name: str, c: Column) -> Column | None:
     if name in _TIME_COLUMNS:
         return is_time_text(c)
     if name in _CODE_COLUMNS:
-        return c.rlike(AIRPORT_CODE_PATTERN)
+        return (F.length(c) == 3) & c.rlike(AIRPORT_CODE_PATTERN)
     if name == "interroute":
         return c.isin(*_FLAG_VALUES)
     if name == "triptype":

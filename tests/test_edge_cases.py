@@ -26,11 +26,12 @@ def test_cutoff_clamps_month_end():
 
 def test_strict_time_parsing(spark):
     texts = [("2017-11-04 08:00:00",), ("",), ("null",), ("0000-00-00 00:00:00",), ("2017/06/01 08:00",),
-             ("2017-02-30 00:00:00",), ("2017-1-01 00:00:00",), (None,)]
+             ("2017-02-30 00:00:00",), ("2017-1-01 00:00:00",), ("2017-11-04 08:00:00\n",),
+             (" 2017-11-04 08:00:00",), (None,)]
     df = spark.createDataFrame(texts, "s string").select(parse_time_text(F.col("s")).alias("t"))
     got = [r.t for r in df.collect()]
     assert got[0] == dt.datetime(2017, 11, 4, 8, 0)
-    assert got[1:] == [None] * 7
+    assert got[1:] == [None] * 9
 
 
 def test_country_flags_and_null_trip_type(spark):
