@@ -31,18 +31,27 @@ def identity_clusters(edges: DataFrame) -> DataFrame:
     """Connected components of the device/account graph, labelled by their smallest device id.
 
     Min-label propagation on the bipartite graph: accounts take the smallest
-    label of their devices, devices the smallest label of their accounts,
-    until no device label changes.
+    label of their devices, devices the smallest label of their accounts.
+    Each round also lets a device adopt the label of its label (labels are
+    device ids), which shortcuts long chains so rounds grow with the log of
+    the component diameter rather than with the diameter. Rounds repeat until
+    no device label changes.
     """
     edges = edges.select("phoneid", "uid").checkpoint()
     devices = edges.select("phoneid").distinct().select("phoneid", F.col("phoneid").alias("label"))
-    i = 0
     while True:
-        i += 1
         accounts = edges.join(devices, "phoneid").groupBy("uid").agg(F.min("label").alias("label"))
         proposed = edges.join(accounts, "uid").groupBy("phoneid").agg(F.min("label").alias("proposed"))
-        updated = devices.join(proposed, "phoneid").select(
-            "phoneid", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("moved")
+        stepped = devices.join(proposed, "phoneid").select(
+            "phoneid", "label", F.least("label", "proposed").alias("next")
+        )
+        hop = stepped.select(F.col("phoneid").alias("next"), F.col("next").alias("next_of_next"))
+        updated = stepped.join(hop, "next", "left").select(
+            "phoneid",
+            F.least("next", F.coalesce("next_of_next", "next")).alias("new_label"),
+            "label",
+        ).select(
+            "phoneid", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved")
         ).checkpoint()
         changed = updated.where("moved").limit(1).count()
         devices = updated.select("phoneid", "label")

@@ -72,9 +72,15 @@ def test_sample_many_rows_one_stratum(spark):
     assert got == {"hot": 250, None: 1}
 
 
-def test_identity_clusters_brute_force(spark):
-    # Made-up device and account ids.
-    pairs = [("d1", "a1"), ("d2", "a1"), ("d2", "a2"), ("d3", "a3"), ("d0", "a3"), ("d4", "a4"), ("d5", "a2")]
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        # Made-up device and account ids: small components, and one long chain in reverse order.
+        [("d1", "a1"), ("d2", "a1"), ("d2", "a2"), ("d3", "a3"), ("d0", "a3"), ("d4", "a4"), ("d5", "a2")],
+        [(f"d{i:02d}", f"a{i:02d}") for i in range(30)] + [(f"d{i + 1:02d}", f"a{i:02d}") for i in range(29)],
+    ],
+)
+def test_identity_clusters_brute_force(spark, pairs):
     edges = spark.createDataFrame(pairs, "phoneid string, uid string")
     got = {(r.node_type, r.node): r.cluster for r in network.identity_clusters(edges).collect()}
     parent = {}
