@@ -90,8 +90,12 @@ def backfill_reports(
         fixed = staging.stage(report_catalog(base, static), "fixed_payloads")
 
         def write_day(day: _dt.date) -> None:
-            payloads = fixed.unionByName(report_catalog(for_date(base, day), moving))
+            # The date's routes feed four reports: stage them once instead of planning them four times.
+            name = f"order_routes_{day.strftime('%Y%m%d')}"
+            routes = staging.stage(it.order_routes(base.intl, day), name)
+            payloads = fixed.unionByName(report_catalog(for_date(base, day, routes=routes), moving))
             payloads.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/as_of={day.isoformat()}")
+            staging.drop(name)
 
         if parallel_days <= 1:
             for day in days:

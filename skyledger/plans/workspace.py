@@ -92,6 +92,14 @@ class StagingArea:
         self._tables.append(table)
         return self.spark.table(table)
 
+    def drop(self, name: str) -> None:
+        """Drop one staged table of this run and delete its files."""
+        table = self.table_name(name)
+        if table in self._tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self._tables.remove(table)
+            delete_owned(self.spark, f"{self.folder}/{name}")
+
     def drop_all(self) -> None:
         for table in self._tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
