@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m skyledger report-job --folder /data/tickets --store /warehouse/report_store
+    python -m skyledger report-job --folder /data/tickets --store /warehouse/report_store
     python -m skyledger backfill --folder /data/tickets --first 2017-11-01 --last 2017-11-15 --output /warehouse/history
     python -m skyledger query hesitation_time --folder /data/tickets --output /tmp/hesitation
 """
