@@ -13,7 +13,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.dates import as_date
 from skyledger.operators import itineraries as it
@@ -188,7 +187,3 @@ def legacy_report_payloads(inputs: ReportInputs) -> DataFrame:
     """The catalog in the old single-quoted payload style."""
     return legacy_quotes(report_catalog(inputs))
 
-
-def dated(catalog: DataFrame, as_of: str | _dt.date) -> DataFrame:
-    """Catalog rows tagged with their report date, as ``(as_of, keyv, payload)``."""
-    return catalog.select(F.lit(as_date(as_of)).alias("as_of"), "keyv", "payload")

@@ -15,7 +15,6 @@ Date-independent inputs are staged once and shared by all dates.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +69,11 @@ def backfill_reports(
     last: str | _dt.date,
     output: str,
     staging_root: str | None = None,
-    parallel_days: int = 1,
 ) -> None:
     """Write ``(keyv, payload)`` for every day from ``first`` to ``last`` below ``output``.
 
     Each date is its own partition folder ``<output>/as_of=<date>``, replaced
-    as a whole when that date is rerun, so dates never conflict and
-    ``parallel_days`` of them may run as concurrent Spark jobs. Reports
+    as a whole when that date is rerun, so dates never conflict. Reports
     that do not depend on the date are computed once and written under every
     date.
     """
@@ -97,13 +94,8 @@ def backfill_reports(
             payloads.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/as_of={day.isoformat()}")
             staging.drop(name)
 
-        if parallel_days <= 1:
-            for day in days:
-                write_day(day)
-            return
-        with ThreadPoolExecutor(max_workers=parallel_days) as pool:
-            for done in [pool.submit(write_day, day) for day in days]:
-                done.result()
+        for day in days:
+            write_day(day)
 
 
 def read_backfill(spark: SparkSession, output: str) -> DataFrame:
