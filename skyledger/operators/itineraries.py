@@ -105,12 +105,25 @@ def connecting_orders(intl: DataFrame) -> DataFrame:
     return connecting_passengers(intl).select("order_id").distinct()
 
 
+def _passenger_groups(intl: DataFrame, *aggs) -> DataFrame:
+    """Per (order_id, passenger_uid): eligible transfer rows ``n_transfer`` plus ``aggs``."""
+    eligible = ~F.col("triptype").isin(*NON_TRANSFER_TRIP_TYPES)
+    return intl.groupBy("order_id", "passenger_uid").agg(
+        F.count(F.when(eligible, F.lit(1))).alias("n_transfer"), *aggs
+    )
+
+
 def order_connecting_flags(intl: DataFrame) -> DataFrame:
-    """One row per order of ``intl``: ``order_id`` and boolean ``connecting``."""
-    orders = intl.select("order_id").distinct()
-    conn = connecting_orders(intl).withColumn("connecting", F.lit(True))
-    return orders.join(conn, "order_id", "left").select(
-        "order_id", F.coalesce(F.col("connecting"), F.lit(False)).alias("connecting")
+    """One row per order of ``intl``: ``order_id`` and boolean ``connecting``.
+
+    Two aggregations and no join: rows per (order, passenger), then per
+    order whether any passenger holds more than one transfer row. Over legs
+    clustered by ``order_id`` neither step shuffles.
+    """
+    return (
+        _passenger_groups(intl)
+        .groupBy("order_id")
+        .agg(F.bool_or(F.col("n_transfer") > 1).alias("connecting"))
     )
 
 
@@ -119,19 +132,25 @@ def order_durations(intl: DataFrame) -> DataFrame:
 
     Connecting orders: latest arrival minus earliest departure. Other orders:
     the sum of arrival minus departure over every row (passengers, directions
-    and repeats). Seconds are summed exactly and divided by 3600 once.
+    and repeats). Seconds are summed exactly and divided by 3600 once. All
+    parts roll up from (order, passenger) groups to orders, so no join is
+    needed to know whether an order connects.
     """
-    per_order = intl.groupBy("order_id").agg(
+    per_passenger = _passenger_groups(
+        intl,
         F.min("dep_time").alias("first_dep"),
         F.max("arr_time").alias("last_arr"),
         F.sum(seconds_between(F.col("dep_time"), F.col("arr_time"))).alias("flight_seconds"),
     )
-    conn = connecting_orders(intl).withColumn("connecting", F.lit(True))
-    span = seconds_between(F.col("first_dep"), F.col("last_arr"))
-    seconds = F.when(F.col("connecting").isNotNull(), span).otherwise(F.col("flight_seconds"))
-    return per_order.join(conn, "order_id", "left").select(
-        "order_id", (seconds.cast("double") / F.lit(3600.0)).alias("ordertime")
+    per_order = per_passenger.groupBy("order_id").agg(
+        F.bool_or(F.col("n_transfer") > 1).alias("connecting"),
+        F.min("first_dep").alias("first_dep"),
+        F.max("last_arr").alias("last_arr"),
+        F.sum("flight_seconds").alias("flight_seconds"),
     )
+    span = seconds_between(F.col("first_dep"), F.col("last_arr"))
+    seconds = F.when(F.col("connecting"), span).otherwise(F.col("flight_seconds"))
+    return per_order.select("order_id", (seconds.cast("double") / F.lit(3600.0)).alias("ordertime"))
 
 
 def recent_rows(intl: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.histograms import in_bucket, labelled_histogram, wide_histogram
 from skyledger.functions.ranking import DEFAULT_K, top_k
 from skyledger.functions.timetext import days_between
-from skyledger.operators.itineraries import LAYOVER_BUCKETS, connecting_orders
+from skyledger.operators.itineraries import LAYOVER_BUCKETS, connecting_orders, order_connecting_flags
 from skyledger.operators.searches import search_counts_by_device
 
 # Booking lead time in days, lower edges closed (negative lead times land in 3days).
@@ -80,10 +80,8 @@ REPORTED_TRIP_TYPES = ("OW", "RT")
 
 def transfer_share(intl: DataFrame) -> DataFrame:
     """Distinct connecting orders (``cnt``) next to all distinct orders (``ordernum``)."""
-    orders = intl.select("order_id").distinct()
-    conn = connecting_orders(intl).withColumn("connecting", F.lit(1))
-    return orders.join(conn, "order_id", "left").agg(
-        F.count("connecting").alias("cnt"), F.count(F.lit(1)).alias("ordernum")
+    return order_connecting_flags(intl).agg(
+        F.count(F.when(F.col("connecting"), F.lit(1))).alias("cnt"), F.count(F.lit(1)).alias("ordernum")
     )
 
 
