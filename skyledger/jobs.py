@@ -313,7 +313,7 @@ def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_order_legs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed legs with quarantine reasons; clean and quarantined rows are written apart.
 
-    Clean rows go to ``<output>/legs`` (partitioned by nothing, typed) and
+    Clean rows go to ``<output>/legs`` with their declared types and
     quarantined rows with their reason to ``<output>/quarantine``; both are
     read back together as the result.
     """
