@@ -15,6 +15,7 @@ Date-independent inputs are staged once and shared by all dates.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,16 @@ def backfill_reports(
     with StagingArea(spark, staging_root) as staging:
         base = stage_inputs(staging, sources, days[0])
         fixed = staging.stage(report_catalog(base, static), "fixed_payloads")
+        # Every date's window starts on or after the first date's cutoff: date-dependent
+        # reports read only these rows (still bucketed by order), not the whole history.
+        recent = staging.stage(it.recent_rows(base.intl, days[0]), "recent_legs", bucket_by="order_id")
+        moving_base = replace(base, intl=recent)
 
         def write_day(day: _dt.date) -> None:
             # The date's routes feed four reports: stage them once instead of planning them four times.
             name = f"order_routes_{day.strftime('%Y%m%d')}"
-            routes = staging.stage(it.order_routes(base.intl, day), name)
-            payloads = fixed.unionByName(report_catalog(for_date(base, day, routes=routes), moving))
+            routes = staging.stage(it.order_routes(recent, day), name)
+            payloads = fixed.unionByName(report_catalog(for_date(moving_base, day, routes=routes), moving))
             payloads.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/as_of={day.isoformat()}")
             staging.drop(name)
 

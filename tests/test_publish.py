@@ -86,7 +86,8 @@ def test_backfill_one_partition_per_day(spark):
     job.backfill_reports(spark, sources, "2017-11-14", "2017-11-15", out)
     df = job.read_backfill(spark, out)
     assert df.count() == 30
-    day = dict((r.keyv, r.payload) for r in df.where("as_of = date'2017-11-15'").collect())
-    assert day == dict(report_catalog(build_inputs(sources, AS_OF)).collect())
+    for as_of in ("2017-11-14", "2017-11-15"):
+        day = dict((r.keyv, r.payload) for r in df.where(f"as_of = date'{as_of}'").collect())
+        assert day == dict(report_catalog(build_inputs(sources, as_of)).collect())
     job.backfill_reports(spark, sources, "2017-11-15", "2017-11-15", out)
     assert job.read_backfill(spark, out).count() == 30
