@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # Iterations between lineage cuts.
 CHECKPOINT_EVERY = 4
+# Power iterations of the hub rank planned lazily between two checkpoints. Each step
+# reads the previous vector three times, so the plan grows as 3 ** this number.
+RANK_STEPS_PER_CHECKPOINT = 2
 
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
@@ -126,7 +129,7 @@ def airport_hub_rank(intl: DataFrame, damping: float = 0.85, tolerance: float =
 
     while True:
         # A few lazy iterations per round, then one lineage cut and one convergence check.
-        for _ in range(CHECKPOINT_EVERY - 1):
+        for _ in range(RANK_STEPS_PER_CHECKPOINT - 1):
             rank = step(rank).select("airport", "has_out", "score")
         new = step(rank).checkpoint()
         delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
