@@ -147,3 +147,28 @@ def test_hub_rank_is_stationary(spark):
     for b in nodes:
         inflow = sum(scores[a] * k / out[a] for (a, bb), k in w.items() if bb == b)
         assert abs(scores[b] - (0.15 / n + 0.85 * (inflow + dangling / n))) < 1e-9
+
+
+def test_lead_time_quantile_ranks(spark, folder):
+    intl = jobs.international_legs(spark, folder)
+    triples = (
+        intl.select(
+            "triptype",
+            "order_id",
+            F.datediff(F.to_date("dep_time"), F.to_date("create_time")).alias("d"),
+        )
+        .where("d is not null")
+        .distinct()
+        .collect()
+    )
+    groups = defaultdict(list)
+    for r in triples:
+        groups[r.triptype].append(r.d)
+    for r in jobs.lead_time_quantiles(spark, folder).collect():
+        values = sorted(groups[r.triptype])
+        n = len(values)
+        assert r.pairs == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert min(abs(k - target) for k in ranks) <= 0.01 * n
