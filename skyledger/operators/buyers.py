@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -76,6 +77,15 @@ def training_set(intl_searches: DataFrame, intl: DataFrame, as_of, horizon_days:
     return feats.join(labels, "phoneid", "left").fillna(0.0, ["label"])
 
 
+def _fit(pipeline: Pipeline, data: DataFrame):
+    """Fit ``pipeline``; its several passes read one persisted copy of ``data``, released after the fit."""
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
+
+
 def propensity_pipeline() -> Pipeline:
     """Assemble, standardise and fit a regularised logistic regression."""
     return Pipeline(
@@ -94,7 +104,7 @@ def purchase_propensity(intl_searches: DataFrame, intl: DataFrame, as_of, horizo
     ``as_of - horizon``, labels in the following ``horizon`` days) and scores
     each device's features as of ``as_of``. Returns the scores and the model.
     """
-    model = propensity_pipeline().fit(training_set(intl_searches, intl, as_of, horizon_days))
+    model = _fit(propensity_pipeline(), training_set(intl_searches, intl, as_of, horizon_days))
     current = device_search_features(intl_searches, intl, as_date(as_of))
     scored = model.transform(current)
     return (
@@ -156,6 +166,6 @@ def traveler_segments(intl: DataFrame, intl_searches: DataFrame, k: int = 5, see
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40),
         ]
     )
-    model = pipeline.fit(feats)
+    model = _fit(pipeline, feats)
     out = model.transform(feats).select("user_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES)
     return out, model
