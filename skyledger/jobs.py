@@ -15,7 +15,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.dates import DEFAULT_AS_OF
+from skyledger.functions.dates import DEFAULT_AS_OF, as_date
 from skyledger.operators import approximate as approx
 from skyledger.operators import buyers, demand, fares
 from skyledger.operators import itineraries as it
@@ -272,7 +272,8 @@ def publish_reports_by_key(
     """
     s = load_sources(spark, folder, with_store=True)
     store = _fresh_store(spark, s, store_root)
-    store.publish(report_catalog(spark, folder, as_of))
+    with workspace.StagingArea(spark) as staging:
+        store.publish(catalog.report_catalog(job.stage_inputs(staging, s, as_date(as_of))))
     return store.read()
 
 
