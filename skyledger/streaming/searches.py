@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators import itineraries as it
 from skyledger.operators.reports import search_conversion_from_counts
 from skyledger.operators.searches import international_searches
-from skyledger.plans.workspace import path_exists
+from skyledger.plans.workspace import is_folder, path_exists
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
 
 
@@ -30,6 +30,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema, max_files:
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     base = folder.rstrip("/")
+    location = f"{base}/{table}.parquet"
+    if is_folder(spark, location):
+        return reader.parquet(location)
+    # A single file: stream the folder, admitting only that file name.
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 
