@@ -58,8 +58,11 @@ class ReportStore:
         return f"{self.root}/{_PREFIX}{version:010d}"
 
     def current_version(self) -> int | None:
-        versions = self._versions(committed_only=True)
-        return versions[-1] if versions else None
+        """The newest committed snapshot; checks markers from the newest down, so a long history costs one listing."""
+        for v in reversed(self._versions(committed_only=False)):
+            if path_exists(self.spark, f"{self._path(v)}/_SUCCESS"):
+                return v
+        return None
 
     def read(self) -> DataFrame:
         """The newest committed snapshot."""
