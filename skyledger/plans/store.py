@@ -43,23 +43,21 @@ class ReportStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, committed_only: bool) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if not name.startswith(_PREFIX) or not name[len(_PREFIX) :].isdigit():
-                continue
-            n = int(name[len(_PREFIX) :])
-            if committed_only and not path_exists(self.spark, f"{self._path(n)}/_SUCCESS"):
-                continue
-            out.append(n)
-        return sorted(out)
+    def _versions(self) -> list[int]:
+        """Every snapshot number below the root, committed or not, ascending."""
+        names = list_children(self.spark, self.root)
+        return sorted(
+            int(name[len(_PREFIX) :])
+            for name in names
+            if name.startswith(_PREFIX) and name[len(_PREFIX) :].isdigit()
+        )
 
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:010d}"
 
     def current_version(self) -> int | None:
         """The newest committed snapshot; checks markers from the newest down, so a long history costs one listing."""
-        for v in reversed(self._versions(committed_only=False)):
+        for v in reversed(self._versions()):
             if path_exists(self.spark, f"{self._path(v)}/_SUCCESS"):
                 return v
         return None
@@ -72,7 +70,7 @@ class ReportStore:
         return self.spark.read.schema(REPORT_KV_SCHEMA).parquet(self._path(v))
 
     def _write(self, rows: DataFrame) -> int:
-        existing = self._versions(committed_only=False)
+        existing = self._versions()
         version = (existing[-1] + 1) if existing else 1
         # Error if the folder exists: two writers can never commit the same snapshot.
         rows.select("keyv", "payload").coalesce(1).write.mode("errorifexists").parquet(self._path(version))
