@@ -59,6 +59,38 @@ def delete_owned(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+class ScratchTables:
+    """Parquet tables that one job writes for itself below the shared checkpoint folder.
+
+    Use as a context manager: every table goes when the block ends, so a result built
+    on them must be written or checkpointed inside it. :meth:`keep` is for results that
+    are read later: such a table goes when the session's JVM ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = new_run_folder(spark, "scratch")
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return it read back."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a folder of its own that outlives this block."""
+        path = new_run_folder(self.spark, name)
+        df.write.parquet(path)
+        fs, p = _hadoop_path(self.spark, path)
+        fs.deleteOnExit(p)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        delete_owned(self.spark, self.folder)
+
+
 class StagingArea:
     """Staged tables of one run, dropped together at the end, also after a failure.
 
