@@ -5,15 +5,16 @@ de-duplication over a suffix array does. Instead of sorting all suffixes, each w
 filed under its least ``GRAM``-byte hash, its anchor: equal windows have equal anchors, and
 the neighbouring windows under one anchor form a run. Four steps, each on less data:
 
-1. one row per run (about one per 80 bytes), counted by anchor;
-2. runs of anchors found more than once, counted by a hash of all the bytes they span; runs
-   spanning equal bytes are repeated as a whole;
-3. one run of each span whose anchor also has other spans, cut into single windows and
-   counted by anchor and window hash;
-4. the removed bytes as merged spans per document.
-
-Counts are aggregated before every shuffle, so a passage found in a third of all documents
-costs no more than any other.
+1. one row per run (about one per 80 bytes), sorted by anchor; runs without a neighbour of
+   the same anchor leave;
+2. the others are counted by a hash of all the bytes they span; runs spanning equal bytes
+   are repeated as a whole;
+3. one run of each span whose anchor also has other spans is compared window by window with
+   those: within one task for an anchor with up to ``TASK_SPANS`` spans, else as rows;
+4. the removed bytes are merged into spans per document.
+
+Sorting and counting spread a passage over tasks by its share of all rows, so one found in a
+third of all documents holds up no single task.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from skyledger.plans.workspace import ScratchTables
 
 WINDOW = 200
 GRAM = 40
+# Different spans under one anchor that one task compares at most.
+TASK_SPANS = 20_000
+# Bytes of spans compared at once.
+COMPARED_BYTES = 8 << 20
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -77,28 +82,91 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "span", "doc_id", "start", "windows"])
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighboured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted runs without those whose anchor stands alone; the ends of a batch always stay."""
+    for batch in batches:
+        anchor = batch.column("anchor").to_numpy(zero_copy_only=False)
+        same = anchor[1:] == anchor[:-1]
+        yield batch.filter(pa.array(np.append(True, same) | np.append(same, True))) if len(anchor) else batch
+
+
+def _windows_of(data: np.ndarray, at: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Run, place within the run and hash of each of the ``count`` windows that start at ``at``."""
+    run = np.repeat(np.arange(len(count)), count)
+    within = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    first = at[run] + within
+    return run, within, span_hashes(data, first, first + WINDOW)
+
+
+ROWS = ["anchor", "doc_id", "start", "windows", "bytes", "window"]
+
+
+def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each run to compare, or one row per window where its anchor has too many spans for one task."""
     for batch in batches:
         runs = batch.column("runs")
         offsets, flat = runs.offsets.to_numpy(), runs.flatten()
-        anchor, start, windows = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("anchor", "start", "windows"))
+        anchor, start, windows, many = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("anchor", "start", "windows", "many"))
         offsets = offsets - offsets[0]
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for block in text_blocks(batch.column("text")):
             own = slice(offsets[block.first], offsets[block.first + block.n])
             document = np.repeat(np.arange(block.n), np.diff(offsets[block.first : block.first + block.n + 1]))
-            count = windows[own].astype(np.int64)
-            run = np.repeat(np.arange(len(count)), count)
-            within = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-            position = start[own][run] + within
-            at = block.offsets[document][run] + position
-            columns = (
-                anchor[own][run],
-                span_hashes(block.data, at, at + WINDOW).view(np.int64),
-                ids[block.first + document[run]],
-                position,
+            key, place, count, split = anchor[own], start[own], windows[own].astype(np.int64), many[own].astype(bool)
+            owner, at = ids[block.first + document], block.offsets[document] + place
+            text = block.data.tobytes()
+            whole = [text[a : a + n - 1 + WINDOW] for a, n in zip(at[~split].tolist(), count[~split].tolist())]
+            run, within, hashes = _windows_of(block.data, at[split], count[split])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.append(key[~split], key[split][run])),
+                    pa.array(np.append(owner[~split], owner[split][run])),
+                    pa.array(np.append(place[~split], place[split][run] + within)),
+                    pa.array(np.append(count[~split], np.ones(len(run), np.int64)).astype(np.int32)),
+                    pa.concat_arrays([pa.array(whole, pa.binary()), pa.nulls(len(run), pa.binary())]),
+                    pa.concat_arrays([pa.nulls(len(whole), pa.int64()), pa.array(hashes.view(np.int64))]),
+                ],
+                ROWS,
             )
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "window", "doc_id", "start"])
+
+
+def _compared(table: pa.Table) -> pa.RecordBatch:
+    """(doc_id, start, end) of what the runs of a few anchors share."""
+    anchor, doc_id, start, windows = (table.column(c).to_numpy() for c in ROWS[:4])
+    spans = table.column("bytes").to_pylist()
+    at = np.cumsum([0, *map(len, spans)])[:-1]
+    run, within, hashes = _windows_of(np.frombuffer(b"".join(spans), np.uint8), at, windows.astype(np.int64))
+    hashes ^= anchor.view(np.uint64)[run]
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    found = np.zeros(len(hashes), bool)
+    found[order[1:][same]] = True
+    found[order[:-1][same]] = True
+    # Neighbouring windows of a run make one span.
+    joined = np.append(False, found[:-1]) & (within > 0)
+    first = np.flatnonzero(found & ~joined)
+    last = np.flatnonzero(found & ~np.append((found & joined)[1:], False))
+    columns = (doc_id[run[first]], start[run[first]] + within[first], start[run[last]] + within[last] + WINDOW)
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "start", "end"])
+
+
+def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare runs sorted by anchor, some whole anchors at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.column("bytes").nbytes
+        if size < COMPARED_BYTES:
+            continue
+        table = pa.Table.from_batches(held)
+        anchor = table.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchor, anchor[-1]))
+        if cut:
+            yield _compared(table.slice(0, cut))
+        held = table.slice(cut).combine_chunks().to_batches()
+        size = sum(b.column("bytes").nbytes for b in held)
+    if held:
+        yield _compared(pa.Table.from_batches(held))
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +194,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     with ScratchTables(docs.sparkSession) as scratch:
         source = texts(docs)
+        parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        columns = "anchor long, span long, doc_id long, start long, windows int"
+        order = ["anchor", "span", "doc_id", "start"]
         runs = scratch.save(
-            source.mapInArrow(_run_rows, "anchor long, span long, doc_id long, start long, windows int"), "runs"
+            source.mapInArrow(_run_rows, columns)
+            .repartitionByRange(parts, *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(_neighboured, columns),
+            "runs",
         )
-        shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-        runs = scratch.save(runs.join(shared, "anchor", "left_semi"), "shared-runs")
         spans = scratch.save(
             runs.groupBy("anchor", "span").agg(
                 F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("run")
@@ -140,19 +213,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         whole = runs.join(spans.where("copies > 1").select("anchor", "span"), ["anchor", "span"]).select(
             "doc_id", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).alias("end")
         )
-        varied = spans.groupBy("anchor").count().where("count > 1").select("anchor")
+        varied = spans.groupBy("anchor").count().where("count > 1")
         cut = (
-            spans.join(varied, "anchor", "left_semi")
+            spans.join(varied.select("anchor", (F.col("count") > TASK_SPANS).cast("int").alias("many")), "anchor")
             .groupBy("run.doc_id")
-            .agg(F.collect_list(F.struct("anchor", "run.start", "run.windows")).alias("runs"))
+            .agg(F.collect_list(F.struct("anchor", "run.start", "run.windows", "many")).alias("runs"))
+        )
+        compared = scratch.save(
+            source.join(cut, "doc_id").mapInArrow(
+                _span_rows, "anchor long, doc_id long, start long, windows int, bytes binary, window long"
+            ),
+            "compared",
         )
-        windows = scratch.save(
-            source.join(cut, "doc_id").mapInArrow(_window_rows, "anchor long, window long, doc_id long, start long"), "windows"
+        few = (
+            compared.where("bytes IS NOT NULL").repartition(parts, "anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_compare_runs, "doc_id long, start long, end long")
         )
+        windows = compared.where("window IS NOT NULL").select("anchor", "window", "doc_id", "start")
         again = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
-        single = windows.join(again, ["anchor", "window"], "left_semi").select(
+        many = windows.join(again, ["anchor", "window"], "left_semi").select(
             "doc_id", "start", (F.col("start") + WINDOW).alias("end")
         )
+        single = few.unionByName(many)
         found = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
         return scratch.keep(found.mapInArrow(_merged, "doc_id long, spans array<long>"), "repeated-spans")
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from skyledger.llm import repeated_passages as passages
 from tests.llm.samples import documents, invented, save
@@ -26,7 +27,10 @@ def expected(rows) -> set[tuple]:
     return out
 
 
-def test_removed_bytes_match_all_windows(spark, tmp_path):
+@pytest.mark.parametrize("task_spans", [20_000, 3])
+def test_removed_bytes_match_all_windows(spark, tmp_path, monkeypatch, task_spans):
+    monkeypatch.setattr(passages, "TASK_SPANS", task_spans)
+    monkeypatch.setattr(passages, "COMPARED_BYTES", 2000)
     rng = random.Random(9)
     rows = invented(200, seed=6)
     passage = "".join(rng.choice("abc défg") for _ in range(400))
