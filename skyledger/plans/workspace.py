@@ -73,7 +73,7 @@ class ScratchTables:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it read back."""
-        df.write.parquet(f"{self.folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
