@@ -6,34 +6,44 @@ its pre-tokens, found in a table of the frequent ones or by a join with all of t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import load_documents, shown_id, texts
 from skyledger.llm.lexicon import Batches, Frequent, batch, with_row
-from skyledger.llm.pretokens import Encoder, pretoken_hashes, tokenizer_file
-from skyledger.llm.text_blocks import text_blocks
+from skyledger.llm.pretokens import Encoder, pretokens, tokenizer_file
+from skyledger.llm.text_blocks import TextBlock, span_hashes, text_blocks
 from skyledger.plans.workspace import ScratchTables
 
 TOKEN_LIMIT = 1024
 
 
-def _distinct_pretokens(batches: Batches) -> Batches:
-    for rows in batches:
-        blocks, hashes, places = [], [np.zeros(0, np.uint64)], [np.zeros((0, 4), np.int64)]
-        for i, block in enumerate(text_blocks(rows.column("text"))):
-            starts, ends, own = pretoken_hashes(block)
-            own, first, n = np.unique(own, return_index=True, return_counts=True)
-            blocks.append(block.data)
-            hashes.append(own)
-            places.append(np.stack([np.full(len(own), i), starts[first], ends[first], n], axis=1))
-        place = np.concatenate(places)
-        words, first, inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        n = np.bincount(inverse, place[:, 3], minlength=len(words)).astype(np.int64)
-        data = [b.tobytes() for b in blocks]
-        text = [data[i][a:b].decode() for i, a, b in place[first, :3].tolist()]
-        yield batch({"word": words.view(np.int64), "n": n, "text": np.array(text, object)})
+Cut = Callable[[TextBlock], tuple[np.ndarray, np.ndarray]]
+
+
+def distinct_pretokens(source: DataFrame, cut: Cut) -> DataFrame:
+    """(word, n, text): hash, occurrences and text of every distinct pre-token that ``cut`` finds."""
+
+    def distinct(batches: Batches) -> Batches:
+        for rows in batches:
+            data, hashes, places = [], [np.zeros(0, np.uint64)], [np.zeros((0, 4), np.int64)]
+            for i, block in enumerate(text_blocks(rows.column("text"))):
+                starts, ends = cut(block)
+                own, first, n = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_counts=True)
+                data.append(block.data.tobytes())
+                hashes.append(own)
+                places.append(np.stack([np.full(len(own), i), starts[first], ends[first], n], axis=1))
+            place = np.concatenate(places)
+            words, first, inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            n = np.bincount(inverse, place[:, 3], minlength=len(words)).astype(np.int64)
+            text = [data[i][a:b].decode() for i, a, b in place[first, :3].tolist()]
+            yield batch({"word": words.view(np.int64), "n": n, "text": np.array(text, object)})
+
+    rows = source.select("text").mapInArrow(distinct, "word long, n long, text string")
+    return rows.groupBy("word").agg(F.sum("n").alias("n"), F.first("text").alias("text"))
 
 
 def pretoken_sizes(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -45,11 +55,44 @@ def pretoken_sizes(docs: DataFrame, tokenizer: str) -> DataFrame:
             tokens = [len(ids) for ids in encoder.encode(rows.column("text").to_pylist())]
             yield batch({"word": rows.column("word"), "n": rows.column("n"), "tokens": np.array(tokens, np.int64)})
 
-    distinct = (
-        texts(docs).select("text").mapInArrow(_distinct_pretokens, "word long, n long, text string")
-        .groupBy("word").agg(F.sum("n").alias("n"), F.first("text").alias("text"))
+    return distinct_pretokens(texts(docs), pretokens).mapInArrow(sizes, "word long, n long, tokens long")
+
+
+def add_up(source: DataFrame, words: DataFrame, cut: Cut, scratch: ScratchTables) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens) of every row of ``source``, from the ``tokens`` of its pre-tokens in ``words``."""
+    frequent = source.sparkSession.sparkContext.broadcast(Frequent(words, ["tokens"]))
+
+    def partial_counts(batches: Batches) -> Batches:
+        """One row per document with what is known here, and one per pre-token that isn't."""
+        for rows in batches:
+            row, doc_id = (rows.column(c).to_numpy() for c in ("row", "doc_id"))
+            for block in text_blocks(rows.column("text")):
+                starts, ends = cut(block)
+                hashes, document = span_hashes(block.data, starts, ends), block.document_of(starts)
+                place, found = frequent.value.find(hashes)
+                known = np.bincount(document, frequent.value.columns["tokens"][place], minlength=block.n)
+                own, rest = slice(block.first, block.first + block.n), hashes[~found]
+                yield batch(
+                    {
+                        "row": np.append(row[own], row[block.first + document[~found]]),
+                        "doc_id": np.append(doc_id[own], np.zeros(len(rest), np.int64)),
+                        "n_bytes": np.append(np.diff(block.offsets), np.full(len(rest), -1)),
+                        "tokens": np.append(known.astype(np.int64), rest.view(np.int64)),
+                    }
+                )
+
+    parts = scratch.save(
+        with_row(source).mapInArrow(partial_counts, "row long, doc_id long, n_bytes long, tokens long"), "parts"
+    )
+    rare = (
+        parts.where("n_bytes < 0").select("row", F.col("tokens").alias("word"))
+        .join(words.select("word", "tokens"), "word")
+        .groupBy("row").agg(F.sum("tokens").alias("rare"))
+    )
+    counted = parts.where("n_bytes >= 0").join(rare, "row", "left").select(
+        "doc_id", "n_bytes", (F.col("tokens") + F.coalesce("rare", F.lit(0))).alias("n_tokens")
     )
-    return distinct.mapInArrow(sizes, "word long, n long, tokens long")
+    return scratch.keep(counted, "token-counts")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -58,42 +101,9 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     Null and empty texts have no tokens. Rows that repeat a ``doc_id`` are counted each by
     itself; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    with ScratchTables(spark) as scratch:
+    with ScratchTables(docs.sparkSession) as scratch:
         words = scratch.save(pretoken_sizes(docs, tokenizer), "pretokens")
-        frequent = spark.sparkContext.broadcast(Frequent(words, ["tokens"]))
-
-        def partial_counts(batches: Batches) -> Batches:
-            """One row per document with what is known here, and one per pre-token that isn't."""
-            for rows in batches:
-                row, doc_id = (rows.column(c).to_numpy() for c in ("row", "doc_id"))
-                for block in text_blocks(rows.column("text")):
-                    starts, _, hashes = pretoken_hashes(block)
-                    document = block.document_of(starts)
-                    place, found = frequent.value.find(hashes)
-                    known = np.bincount(document, frequent.value.columns["tokens"][place], minlength=block.n)
-                    own, rest = slice(block.first, block.first + block.n), hashes[~found]
-                    yield batch(
-                        {
-                            "row": np.append(row[own], row[block.first + document[~found]]),
-                            "doc_id": np.append(doc_id[own], np.zeros(len(rest), np.int64)),
-                            "n_bytes": np.append(np.diff(block.offsets), np.full(len(rest), -1)),
-                            "tokens": np.append(known.astype(np.int64), rest.view(np.int64)),
-                        }
-                    )
-
-        parts = scratch.save(
-            with_row(texts(docs)).mapInArrow(partial_counts, "row long, doc_id long, n_bytes long, tokens long"), "parts"
-        )
-        rare = (
-            parts.where("n_bytes < 0").select("row", F.col("tokens").alias("word"))
-            .join(words.select("word", "tokens"), "word")
-            .groupBy("row").agg(F.sum("tokens").alias("rare"))
-        )
-        counted = parts.where("n_bytes >= 0").join(rare, "row", "left").select(
-            "doc_id", "n_bytes", (F.col("tokens") + F.coalesce("rare", F.lit(0))).alias("n_tokens")
-        )
-        return scratch.keep(counted, "token-counts")
+        return add_up(texts(docs), words, pretokens, scratch)
 
 
 def counted_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

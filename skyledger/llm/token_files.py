@@ -27,7 +27,7 @@ from skyledger.plans.workspace import ScratchTables, new_run_folder
 
 END_ID = 0
 # Pre-tokens whose ids a process remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_500_000
 
 # Lengths of the four codes that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -57,10 +57,10 @@ class _Memory:
         size = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, size.sum())])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.first, self.size = np.concatenate([self.first, first])[order], np.concatenate([self.size, size])[order]
+        place = np.searchsorted(self.keys, keys)
+        self.keys, self.first, self.size = (
+            np.insert(old, place, new) for old, new in ((self.keys, keys), (self.first, first), (self.size, size))
+        )
 
     def _known(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
@@ -79,7 +79,7 @@ _memories: dict[str, _Memory] = {}
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids) of every row: unsigned 32-bit ids, the end id last."""
+    """(doc_id, ids) of every row: little-endian unsigned 32-bit ids, the end id last."""
     encoder = Encoder(tokenizer)
 
     def encoded(batches: Batches) -> Batches:
@@ -164,27 +164,32 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> TokenFile
         spark.createDataFrame(batch_table(ids)).write.parquet(f"{folder}/ranks")
 
         def packed(batches: Batches) -> Batches:
-            first = 0
             for rows in batches:
                 own = [np.frombuffer(ids.as_buffer(), "<u4") for ids in rows.column("ids")]
                 codes = [pack_ranks(shared.value[ids]) for ids in own]
-                n = np.array([len(ids) for ids in own], np.int64)
                 yield batch(
                     {
-                        "part": rows.column("part"),
                         "doc_id": rows.column("doc_id"),
-                        "first": first + np.cumsum(n) - n,
-                        "n_ids": n,
+                        "n_ids": np.array([len(ids) for ids in own], np.int64),
                         "control": pa.array([c for c, _ in codes], pa.binary()),
                         "data": pa.array([d for _, d in codes], pa.binary()),
                     }
                 )
+
+        def placed(batches: Batches) -> Batches:
+            first = 0
+            for rows in batches:
+                n = rows.column("n_ids").to_numpy()
+                yield rows.append_column("first", pa.array(first + np.cumsum(n) - n))
                 first += int(n.sum())
 
+        columns = "doc_id long, n_ids long, control binary, data binary"
         (
-            encoded.repartitionByRange(parts, "doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", F.xxhash64("ids"))
+            encoded.mapInArrow(packed, columns)
+            .repartitionByRange(parts, "doc_id", "n_ids")
+            .sortWithinPartitions("doc_id", "n_ids")
             .withColumn("part", F.spark_partition_id())
-            .mapInArrow(packed, "part int, doc_id long, first long, n_ids long, control binary, data binary")
+            .mapInArrow(placed, f"{columns}, part int, first long")
             .write.parquet(f"{folder}/documents")
         )
     return TokenFiles(folder)
