@@ -84,29 +84,43 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     byte_ids = {int(piece[1:-1], 16): i for piece, i in pieces.where("score IS NULL").select("piece", "id").collect()}
 
     def folded(batches: Batches) -> Batches:
+        """Fold the edges of one word after another; they arrive together, its first character first."""
+        held = None
         for rows in batches:
-            out = []
-            for text, own in zip(rows.column("text").to_pylist(), rows.column("edges")):
-                fields = [own.values.field(c).to_pylist() for c in ("start", "end", "score", "id")] if own.is_valid else [[]] * 4
-                edges = {(a, b): (score, i) for a, b, score, i in zip(*fields)}
-                ids = []
-                for a, b in merge(len(text), edges):
-                    ids += [edges[a, b][1]] if (a, b) in edges else [byte_ids[x] for x in text[a:b].encode()]
-                out.append(ids)
-            kept = {c: rows.column(c) for c in ("word", "n", "text")}
-            yield batch(kept | {"ids": pa.array(out, pa.list_(pa.int32()))})
-
-    spelled = words.withColumn("spelled", F.replace("text", F.lit(" "), F.lit(MARK))).repartition("word")
-    size = F.length("spelled")
-    starts = spelled.select("word", "n", "text", "spelled", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+            rows = pa.Table.from_batches([rows] if held is None else [held, rows]).combine_chunks()
+            firsts = np.flatnonzero(rows.column("text").is_valid().to_numpy())
+            whole = int(firsts[-1]) if len(firsts) else 0
+            if whole:
+                yield encoded(rows.slice(0, whole), firsts)
+            held = rows.slice(whole).combine_chunks().to_batches()[0]
+        if held is not None and held.num_rows:
+            yield encoded(pa.Table.from_batches([held]), np.array([0, held.num_rows]))
+
+    def encoded(rows: pa.Table, firsts: np.ndarray) -> pa.RecordBatch:
+        start, end, score, ids = (rows.column(c).to_pylist() for c in ("start", "end", "score", "id"))
+        heads = rows.take(pa.array(firsts[:-1]))
+        out = []
+        for text, a, b in zip(heads.column("text").to_pylist(), firsts[:-1].tolist(), firsts[1:].tolist()):
+            edges = {(start[k], end[k]): (score[k], ids[k]) for k in range(a, b) if ids[k] is not None}
+            own: list[int] = []
+            for span in merge(len(text), edges):
+                own += [edges[span][1]] if span in edges else [byte_ids[x] for x in text[slice(*span)].encode()]
+            out.append(own)
+        kept = {c: heads.column(c).combine_chunks() for c in ("word", "n", "text")}
+        return batch(kept | {"ids": pa.array(out, pa.list_(pa.int32()))})
+
+    size = F.length("text")
+    starts = words.select("word", "n", "text", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
-    edge = F.struct("start", "end", "score", "id")
-    # The piece table is as large as the model's vocabulary.
+    single = F.col("end") == F.col("start") + 1
+    piece = F.replace(F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")), F.lit(" "), F.lit(MARK))
+    # The piece table is as large as the model's vocabulary. A broadcast join keeps the edges of a word together,
+    # so that grouping them takes neither a shuffle nor a sort.
     lattice = (
-        spans.withColumn("piece", F.substring("spelled", F.col("start") + 1, F.col("end") - F.col("start")))
+        spans.withColumn("piece", piece)
         .join(F.broadcast(ordinary), "piece", "left")
-        .groupBy("word")
-        .agg(F.first("n").alias("n"), F.first("text").alias("text"), F.collect_list(F.when(F.col("id").isNotNull(), edge)).alias("edges"))
+        .where(F.col("id").isNotNull() | single)
+        .select("word", "n", F.when(single & (F.col("start") == 0), F.col("text")).alias("text"), "start", "end", "score", "id")
     )
     return lattice.mapInArrow(folded, "word long, n long, text string, ids array<int>")
 

@@ -44,16 +44,16 @@ class _Memory:
         self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        keys, at = np.unique(hashes, return_index=True)
+    def learn(self, keys: np.ndarray, spans: tuple[np.ndarray, np.ndarray], data: np.ndarray) -> None:
+        """Encode those of the sorted, distinct ``keys`` that aren't known; ``spans`` says where one of each stands."""
         new = ~self._known(keys)
         if len(self.keys) + new.sum() > REMEMBERED and len(self.keys):
             self.clear()
             new[:] = True
         if not new.any():
             return
-        keys, at, text = keys[new], at[new], data.tobytes()
-        found = self.encoder.encode([text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        keys, text = keys[new], data.tobytes()
+        found = self.encoder.encode([text[a:b].decode() for a, b in zip(*(x[new].tolist() for x in spans))])
         size = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, size.sum())])
@@ -68,11 +68,12 @@ class _Memory:
         place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return self.keys[place] == keys
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in turn, and how many belong to each hash."""
-        place = np.searchsorted(self.keys, hashes)
-        size = self.size[place]
-        return self.ids[np.repeat(self.first[place] - np.cumsum(size) + size, size) + np.arange(size.sum())], size
+    def look_up(self, keys: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``keys[which]`` in turn, and how many belong to each."""
+        place = np.searchsorted(self.keys, keys)
+        first, size = self.first[place][which], self.size[place][which]
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(first - ends + size, size) + np.arange(size.sum())], size
 
 
 _memories: dict[str, _Memory] = {}
@@ -87,8 +88,9 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         for rows in batches:
             for block in text_blocks(rows.column("text")):
                 starts, ends, hashes = pretoken_hashes(block)
-                memory.learn(block.data, starts, ends, hashes)
-                ids, size = memory.look_up(hashes)
+                keys, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+                memory.learn(keys, (starts[at], ends[at]), block.data)
+                ids, size = memory.look_up(keys, which)
                 per_text = np.bincount(block.document_of(starts), size, minlength=block.n).astype(np.int64)
                 ids = np.insert(ids, np.cumsum(per_text), END_ID).astype("<u4")
                 bounds = np.concatenate([[0], np.cumsum(per_text + 1)]) * 4
@@ -184,9 +186,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> TokenFile
                 first += int(n.sum())
 
         columns = "doc_id long, n_ids long, control binary, data binary"
+        # Parts are ranges of doc_id, cut by its quantiles so that nothing is packed just to be sampled.
+        shares = [i / parts for i in range(1, parts)]
+        bounds = sorted(set(encoded.approxQuantile("doc_id", shares, 0.1 / parts))) if shares else []
+        part = F.size(F.filter(F.lit([int(b) for b in bounds]).cast("array<bigint>"), lambda bound: bound < F.col("doc_id")))
         (
             encoded.mapInArrow(packed, columns)
-            .repartitionByRange(parts, "doc_id", "n_ids")
+            .repartitionById(parts, part)
             .sortWithinPartitions("doc_id", "n_ids")
             .withColumn("part", F.spark_partition_id())
             .mapInArrow(placed, f"{columns}, part int, first long")
