@@ -10,12 +10,12 @@ Examples::
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 
 from pyspark.sql import SparkSession
 
 from skyledger import jobs
-from skyledger.functions.dates import DEFAULT_AS_OF
 from skyledger.plans.job import backfill_reports, run_ticket_reports
 from skyledger.plans.store import ReportStore
 from skyledger.sources.tables import load_sources
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     job = sub.add_parser("report-job", help="compute the fifteen reports and publish them into a report store")
     job.add_argument("--folder", required=True, help="folder of <table>.parquet source tables")
     job.add_argument("--store", required=True, help="report store location")
-    job.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
+    job.add_argument("--as-of", default=datetime.date.today().isoformat(), help="report date, today if left out")
 
     back = sub.add_parser("backfill", help="payloads for every report date of a range")
     back.add_argument("--folder", required=True)

@@ -8,8 +8,6 @@ Quantiles use Spark's mergeable percentile summaries (``percentile_approx``).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,8 +120,9 @@ def heavy_hitter_routes(intl_searches: DataFrame, share: float = 0.001) -> DataF
     )
 
 
-# Number of equal-width bins the candidate range of each stratum is cut into.
+# Equal-width bins of the random key per stratum at least, and rows per bin on average at most.
 _SAMPLE_BINS = 1024
+_BIN_ROWS = 100_000
 
 
 def stratified_sample(
@@ -133,11 +132,10 @@ def stratified_sample(
 
     Every row gets a pseudo-random key ``u`` in [0, 1). The sample is the
     ``k`` rows with the smallest ``u`` of each stratum, found without sorting
-    a whole stratum: rows above a per-stratum bound (``k`` plus ten standard
-    deviations of the order statistic, over ``m``) are dropped; the rest are
-    counted per (stratum, bin of ``u``); running totals over at most ``bins``
-    bins locate the bin holding the ``k``-th key; rows of lower bins are taken
-    whole and only that one bin is ranked. A stratum holding a third of all
+    a whole stratum: all rows are counted per (stratum, bin of ``u``); running
+    totals over the bins, ``bins`` or more in a large stratum, locate the bin
+    holding the ``k``-th key; rows of lower bins are taken whole and only that
+    one bin is ranked. A stratum holding a third of all
     rows therefore never meets a single task.
     """
     cols = df.columns
@@ -148,18 +146,11 @@ def stratified_sample(
         keyed.groupBy(s.alias("__s"))
         .agg(F.count(F.lit(1)).alias("__m"))
         .withColumn("__k", F.ceil(F.col("__m") * F.lit(fraction)))
-        .withColumn(
-            "__t",
-            F.least(
-                F.lit(1.0),
-                (F.col("__k") + F.lit(10.0) * F.sqrt(F.col("__k")) + F.lit(10.0)) / F.col("__m"),
-            ),
-        )
+        .withColumn("__bins", F.greatest(F.lit(bins), F.ceil(F.col("__m") / F.lit(_BIN_ROWS))))
     )
     cand = (
         keyed.join(sizes, s.eqNullSafe(sizes["__s"]))
-        .where(F.col("__u") < F.col("__t"))
-        .withColumn("__bin", F.least(F.floor(F.col("__u") / F.col("__t") * F.lit(bins)), F.lit(bins - 1)))
+        .withColumn("__bin", F.floor(F.col("__u") * F.col("__bins")))
     )
     per_bin = cand.groupBy("__s", "__k", "__bin").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy("__s").orderBy("__bin")
@@ -182,8 +173,3 @@ def stratified_sample(
     edge_taken = edge.withColumn("__r", rank).where(F.col("__r") <= F.col("__take"))
     out = [F.col(f"`{c}`") for c in cols]
     return below.select(*out).unionByName(edge_taken.select(*out))
-
-
-def sample_size(m: int, fraction: float = 0.01) -> int:
-    """Rows a stratum of ``m`` rows contributes to :func:`stratified_sample`."""
-    return math.ceil(m * fraction)

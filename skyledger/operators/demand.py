@@ -1,8 +1,9 @@
 """Route demand forecast: daily international searches and sold route rows per airport pair.
 
 The forecast is a seasonal average: for each airport pair and weekday, the
-mean daily count over the ``weeks`` full weeks before the report date (days
-without activity count as zero). Every future day of the horizon takes its
+mean daily count over the whole history up to the report date (days without
+activity count as zero), in which a week counts half as much as one
+``half_life_weeks`` later. Every future day of the horizon takes its
 weekday's mean. Daily counts come from partial aggregations, and the future
 days meet the weekday profile through an equi-join on the weekday, so the
 output holds exactly pairs x horizon rows.
@@ -38,25 +39,21 @@ def route_demand_forecast(
     intl_searches: DataFrame,
     routes: DataFrame,
     as_of: str | _dt.date | None = None,
-    weeks: int = 8,
+    half_life_weeks: float = 4.0,
     horizon_days: int = 28,
 ) -> DataFrame:
     """Forecast rows ``(dep_code, arr_code, forecast_date, searches, sold_rows)`` for the days after ``as_of``."""
     end = as_date(as_of)
-    start = end - _dt.timedelta(days=7 * weeks)
-    daily = daily_route_counts(intl_searches, routes).where((F.col("day") > F.lit(start)) & (F.col("day") <= F.lit(end)))
+    daily = daily_route_counts(intl_searches, routes).where(F.col("day") <= F.lit(end))
+    first = daily.agg(F.min("day")).first()[0] or end
+    fade = 0.5 ** (1 / half_life_weeks)
+    total = sum(fade**week for week in range((end - first).days // 7 + 1))
+    weight = F.pow(F.lit(fade), F.floor(F.datediff(F.lit(end), F.col("day")) / 7)) / F.lit(total)
     profile = (
         daily.groupBy("dep_code", "arr_code", F.dayofweek("day").alias("weekday"))
-        .agg(F.sum("searches").alias("s"), F.sum("sold_rows").alias("r"))
-        .select(
-            "dep_code",
-            "arr_code",
-            "weekday",
-            (F.col("s") / F.lit(float(weeks))).alias("searches"),
-            (F.col("r") / F.lit(float(weeks))).alias("sold_rows"),
-        )
+        .agg(F.sum(F.col("searches") * weight).alias("searches"), F.sum(F.col("sold_rows") * weight).alias("sold_rows"))
     )
-    # Every active pair gets all seven weekdays, zero where it had no activity that weekday.
+    # Every pair gets all seven weekdays, zero where it had no activity that weekday.
     pairs = (
         daily.select("dep_code", "arr_code")
         .distinct()

@@ -16,7 +16,7 @@ outlier when its robust z-score ``0.6745 * |price - median| / MAD`` exceeds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.histograms import bucket_label
@@ -81,10 +81,14 @@ def fare_outliers(
     intl: DataFrame,
     intl_searches: DataFrame,
     threshold: float = 3.5,
-    min_group: int = 5,
+    route_weight: float = 5.0,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Every priced leg with its group, the group's median and MAD, robust z-score and outlier flag."""
+    """Every priced leg with its group, the group's median and MAD, robust z-score and outlier flag.
+
+    Median and MAD of a group are blended with those of its whole route, which count as
+    ``route_weight`` further fares, so that fares of small groups are judged too.
+    """
     legs = intl.where(F.col("price").isNotNull() & F.col("dep_code").isNotNull() & F.col("arr_code").isNotNull()).select(
         "order_id",
         "passenger_uid",
@@ -103,18 +107,21 @@ def fare_outliers(
         "cabin", F.coalesce("cabin", F.lit(UNKNOWN_CABIN))
     )
     group = ["dep_code", "arr_code", "cabin", "lead_band"]
-    medians = priced.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("group_legs"),
-        F.percentile_approx(F.col("price").cast("double"), 0.5, accuracy).alias("median_price"),
-    )
-    with_median = priced.join(medians, group, "left")
-    mads = with_median.groupBy(*group).agg(
-        F.percentile_approx(F.abs(F.col("price").cast("double") - F.col("median_price")), 0.5, accuracy).alias("mad")
-    )
-    scored = with_median.join(mads, group, "left")
+    route = ["dep_code", "arr_code"]
+    share = F.col("group_legs") / (F.col("group_legs") + F.lit(route_weight))
+
+    def with_blend(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        middle = F.percentile_approx(value, 0.5, accuracy)
+        own = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("group_legs"), middle.alias("own"))
+        wide = rows.groupBy(*route).agg(middle.alias("wide"))
+        blend = F.col("wide") + share * (F.col("own") - F.col("wide"))
+        return rows.drop("group_legs").join(own.join(wide, route).select(*group, "group_legs", blend.alias(name)), group)
+
+    with_median = with_blend(priced, F.col("price").cast("double"), "median_price")
+    scored = with_blend(with_median, F.abs(F.col("price").cast("double") - F.col("median_price")), "mad")
     dev = F.abs(F.col("price").cast("double") - F.col("median_price"))
     z = F.when(F.col("mad") > 0, F.lit(0.6745) * dev / F.col("mad"))
-    outlier = (F.col("group_legs") >= min_group) & F.when(F.col("mad") > 0, z > threshold).otherwise(dev > 0)
+    outlier = F.when(F.col("mad") > 0, z > threshold).otherwise(dev > 0)
     return scored.select(
         "order_id",
         "passenger_uid",

@@ -308,7 +308,7 @@ def layover_hours(intl: DataFrame) -> DataFrame:
         (candidates["order_id"] == pairs["order_id"]) & candidates["passenger_uid"].eqNullSafe(pairs["pair_passenger"]),
         "left_semi",
     ).select("order_id", "passenger_uid", "tripsequency", "dep_time", "arr_time")
-    nxt = rows.alias("n")
+    nxt = rows.where(F.col("tripsequency") > 1).alias("n")
     prev = rows.select(
         "order_id",
         "passenger_uid",

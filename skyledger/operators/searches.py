@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.timetext import seconds_between
 
 # interroute text that marks an international search (the flag reads inverted).
 INTERNATIONAL_FLAG = "false"
@@ -123,7 +122,7 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
     second window over pieces only. Distinct routes are counted from distinct
     (piece, route) rows, which Spark spreads over the shuffle by route.
     """
-    gap_seconds = gap_minutes * 60
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     rows = searches.where(F.col("phoneid").isNotNull()).select(
         "phoneid",
         "search_time",
@@ -133,7 +132,7 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     w_local = Window.partitionBy("phoneid", "hour").orderBy("search_time")
     prev = F.lag("search_time").over(w_local)
-    local_start = prev.isNull() | (seconds_between(prev, F.col("search_time")) > F.lit(gap_seconds))
+    local_start = prev.isNull() | (F.col("search_time") > prev + gap)
     # Default frame (RANGE ... CURRENT ROW): rows at the same instant share one piece number.
     local = rows.select("*", F.when(local_start, F.lit(1)).otherwise(F.lit(0)).alias("is_start")).select(
         "*", F.sum("is_start").over(w_local).alias("piece")
@@ -145,7 +144,7 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     w_chain = Window.partitionBy("phoneid").orderBy("start_time", "hour", "piece")
     prev_end = F.lag("end_time").over(w_chain)
-    chain_start = prev_end.isNull() | (seconds_between(prev_end, F.col("start_time")) > F.lit(gap_seconds))
+    chain_start = prev_end.isNull() | (F.col("start_time") > prev_end + gap)
     chained = pieces.select(
         "*", F.when(chain_start, F.lit(1)).otherwise(F.lit(0)).alias("is_start")
     ).select("*", F.sum("is_start").over(w_chain.rowsBetween(Window.unboundedPreceding, 0)).alias("session_no"))

@@ -414,7 +414,7 @@ WITH r AS (
   FROM flight_search_log WHERE phoneid IS NOT NULL
 ),
 m AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('second', prev, search_time) > 1800 THEN 1 ELSE 0 END)
+  SELECT *, sum(CASE WHEN prev IS NULL OR search_time > prev + INTERVAL 30 MINUTES THEN 1 ELSE 0 END)
              OVER (PARTITION BY phoneid ORDER BY search_time) AS session_no
   FROM r
 )

@@ -58,15 +58,16 @@ def test_forecast_is_weekday_average(spark):
     )
     got = {
         r.forecast_date: (r.searches, r.sold_rows)
-        for r in demand.route_demand_forecast(spark, searches, routes, end, weeks=2, horizon_days=14).collect()
+        for r in demand.route_demand_forecast(spark, searches, routes, end, half_life_weeks=2, horizon_days=14).collect()
     }
-    # Brute force: per weekday, the searches of the last 14 days (up to the report date) over 2 weeks.
+    # Brute force: per weekday, all searches up to the report date, weeks fading by half every two.
+    weight = [0.5 ** (week / 2) for week in range(5)]
     expected_s = defaultdict(float)
-    for back in range(0, 14):
+    for back in range(0, 30):
         day = end - dt.timedelta(days=back)
-        expected_s[day.isoweekday()] += sum(1 for r in rows if r[5] == day) / 2
+        expected_s[day.isoweekday()] += sum(1 for r in rows if r[5] == day) * weight[back // 7] / sum(weight)
     sold = defaultdict(float)
-    sold[dt.date(2017, 11, 14).isoweekday()] += 1 / 2
+    sold[dt.date(2017, 11, 14).isoweekday()] += weight[0] / sum(weight)
     assert len(got) == 14
     for day, (s, r) in got.items():
         assert abs(s - expected_s[day.isoweekday()]) < 1e-9
@@ -101,3 +102,23 @@ def test_fare_outliers_brute_force(spark):
         assert r.median_price == med and r.mad == mad
         assert r.is_outlier == (0.6745 * abs(p - med) / mad > 3.5)
     assert out[6].is_outlier and not out[0].is_outlier
+
+
+def test_fares_of_small_groups_are_judged(spark):
+    # Made-up legs: one route, many fares booked early and a single wild one booked late.
+    legs = [
+        ("u", i, f"p{i}", "OW", "OW", 1, "X", "Y", "AAA", "BBB", dt.datetime(2017, 6, 10, 8), dt.datetime(2017, 6, day, 8),
+         "A", dt.date(2017, 6, 1), dt.datetime(2017, 6, 10, 10), Decimal(p))
+        for i, (day, p) in enumerate([(1, 1000 + k) for k in range(20)] + [(9, 90000)])
+    ]
+    intl = spark.createDataFrame(
+        legs,
+        "user_id string, order_id bigint, passenger_uid string, triptype string, triptype2 string, tripsequency int, "
+        "dep_city_name string, arr_city_name string, dep_code string, arr_code string, dep_time timestamp_ntz, "
+        "create_time timestamp_ntz, insure_type string, dt date, arr_time timestamp_ntz, price decimal(12,2)",
+    )
+    searches = spark.createDataFrame(
+        [], "phoneid string, uid string, depcity string, arrcity string, interroute string, dt date, "
+        "search_time timestamp_ntz, query_params string",
+    )
+    assert [r.order_id for r in fares.fare_outliers(intl, searches).where("is_outlier").collect()] == [20]
