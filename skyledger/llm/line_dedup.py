@@ -156,6 +156,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the folder: its lines, how many repeat earlier documents, and the digest of the rest."""
     docs = load_documents(spark, folder)
-    marked = texts(docs).join(repeated_line_bitmaps(docs), "doc_id", "left")
+    # The bitmaps grow with the corpus, so they are never broadcast, not even where they would still fit.
+    marked = texts(docs).join(repeated_line_bitmaps(docs).hint("merge"), "doc_id", "left")
     out = marked.mapInArrow(_digests, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
     return out.select(shown_id("doc_id"), "n_lines", "n_dropped", "kept_sha256")
