@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DEFAULT_AS_OF, as_date
 from skyledger.operators import approximate as approx
@@ -60,8 +61,12 @@ def _buyers(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
 
 
 def international_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """Sold order legs with an end outside the mainland, joined with their order."""
-    return _intl(spark, folder)
+    """Sold order legs with an end outside the mainland, joined with their order.
+
+    Written as a staging table bucketed by order, which replaces the last run's and whose
+    files last as long as the session.
+    """
+    return workspace.StagingArea(spark).stage(_intl(spark, folder), "international_legs", bucket_by="order_id")
 
 
 def connecting_passengers(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +80,9 @@ def order_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_routes(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Routes sold within six months of ``as_of``."""
-    return _routes(spark, folder, as_of)
+    """Routes sold within six months of ``as_of``, written as a staging table like the legs they come from."""
+    routes = it.order_routes(international_legs(spark, folder), as_of)
+    return workspace.StagingArea(spark).stage(routes, "order_routes")
 
 
 def international_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,14 +251,21 @@ def route_demand_funnel(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_
 # Payloads, publishing and the report run --------------------------------------
 
 
+def _payloads(spark: SparkSession, folder: str, as_of: AsOf, build) -> DataFrame:
+    """The few rows that ``build`` makes of the staged inputs, kept once staging is dropped."""
+    with workspace.StagingArea(spark) as staging, workspace.ScratchTables(spark) as scratch:
+        inputs = job.stage_inputs(staging, _sources(spark, folder), as_date(as_of))
+        return scratch.keep(build(inputs), "report-payloads")
+
+
 def report_catalog(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """All fifteen reports as keyed JSON payloads."""
-    return catalog.report_catalog(catalog.build_inputs(_sources(spark, folder), as_of))
+    return _payloads(spark, folder, as_of, catalog.report_catalog)
 
 
 def legacy_report_payloads(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """The fifteen payloads in the old single-quoted style."""
-    return catalog.legacy_report_payloads(catalog.build_inputs(_sources(spark, folder), as_of))
+    return _payloads(spark, folder, as_of, catalog.legacy_report_payloads)
 
 
 def _fresh_store(spark: SparkSession, sources: Sources, store_root: str | None) -> ReportStore:
@@ -297,7 +310,7 @@ def report_backfill(
     """The fifteen payloads for every report date from ``first`` to ``last``."""
     out = output or workspace.new_run_folder(spark, "report-backfill")
     job.backfill_reports(spark, _sources(spark, folder), first, last, out)
-    return job.read_backfill(spark, out)
+    return job.read_backfill(spark, out).where(F.col("as_of").between(as_date(first), as_date(last)))
 
 
 # Source checks ----------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Itinerary building blocks: international legs, connections, durations and routes.
 
 Everything here is keyed by ``order_id``. When the legs are staged bucketed by
-``order_id`` (see :mod:`skyledger.plans.staging`) or come straight out of the
+``order_id`` (see :mod:`skyledger.plans.workspace`) or come straight out of the
 order/leg join (hash-partitioned on ``order_id``), every per-order aggregate and
 every join between these datasets is planned without a further shuffle.
 """

@@ -83,7 +83,7 @@ def backfill_reports(
         return
     static = tuple(r for r in REPORTS if not r.uses_as_of)
     moving = tuple(r for r in REPORTS if r.uses_as_of)
-    with StagingArea(spark, staging_root) as staging:
+    with StagingArea(spark, staging_root, namespace="skyledger_backfill") as staging:
         base = stage_inputs(staging, sources, days[0])
         fixed = staging.stage(report_catalog(base, static), "fixed_payloads")
         # Every date's window starts on or after the first date's cutoff: date-dependent

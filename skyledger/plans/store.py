@@ -2,11 +2,13 @@
 
 The store is a folder of immutable snapshots ``v=<n>``. Publishing writes a
 complete new snapshot (every row whose key is not being replaced, unchanged
-and with its repeats, plus one row per new key) and Spark's job commit marks
-it with ``_SUCCESS`` only once all of it is in place. Readers always open the
-newest committed snapshot, so they see either the whole old set of keys or
-the whole new one. A run that stops midway leaves an uncommitted snapshot
-that readers ignore; publishing the same rows again yields the same content.
+and with its repeats, plus one row per new key) to a folder of its own and
+renames it to the next number once all of it is in place. Readers always open
+the newest snapshot, so they see either the whole old set of keys or the
+whole new one. Of two writers that started from the same snapshot one gets the
+number; the other starts again from the new snapshot, so neither loses keys.
+A run that stops midway leaves a folder that readers ignore; publishing the
+same rows again yields the same content.
 
 The store is bounded by the number of report keys, so each snapshot is
 written as a single file.
@@ -18,9 +20,15 @@ staging table first, then one transaction swaps them in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.plans.workspace import list_children, path_exists
+from skyledger.plans.workspace import (
+    ScratchTables,
+    delete_owned,
+    list_children,
+    new_run_folder,
+    path_exists,
+    rename_to_new,
+)
 from skyledger.sources.schemas import REPORT_KV_SCHEMA
 
 _PREFIX = "v="
@@ -69,21 +77,37 @@ class ReportStore:
             raise FileNotFoundError(f"no committed report store snapshot under {self.root}")
         return self.spark.read.schema(REPORT_KV_SCHEMA).parquet(self._path(v))
 
-    def _write(self, rows: DataFrame) -> int:
-        existing = self._versions()
-        version = (existing[-1] + 1) if existing else 1
-        # Error if the folder exists: two writers can never commit the same snapshot.
-        rows.select("keyv", "payload").coalesce(1).write.mode("errorifexists").parquet(self._path(version))
-        return version
+    def _commit(self, rows: DataFrame, version: int) -> bool:
+        """Write a snapshot aside, then give it its number; false when another writer took that number."""
+        aside = new_run_folder(self.spark, "unpublished", self.root)
+        rows.select("keyv", "payload").coalesce(1).write.parquet(aside)
+        if rename_to_new(self.spark, aside, self._path(version)):
+            return True
+        delete_owned(self.spark, aside)
+        return False
+
+    def _next_version(self) -> int:
+        return max(self._versions(), default=0) + 1
 
     def initialize(self, rows: DataFrame) -> int:
         """Import existing store rows as the first snapshot, unless one is committed already."""
-        v = self.current_version()
-        return v if v is not None else self._write(rows)
+        while (version := self.current_version()) is None:
+            self._commit(rows, self._next_version())
+        return version
 
     def publish(self, new_rows: DataFrame) -> int:
-        """Replace the given keys in one atomic snapshot switch; returns the new version."""
-        return self._write(replace_keys(self.read(), new_rows))
+        """Replace the given keys in one atomic snapshot switch; returns the new version.
+
+        ``new_rows`` is computed once. When another writer publishes in the meantime, its
+        snapshot is read and the keys are replaced there.
+        """
+        with ScratchTables(self.spark) as scratch:
+            rows = scratch.save(new_rows.select("keyv", "payload"), "payloads")
+            while True:
+                # The number comes first: a snapshot published after it was taken blocks it.
+                version = self._next_version()
+                if self._commit(replace_keys(self.read(), rows), version):
+                    return version
 
 
 def publish_jdbc(new_rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
@@ -113,8 +137,3 @@ def publish_jdbc(new_rows: DataFrame, url: str, table: str, properties: dict[str
         raise
     finally:
         conn.close()
-
-
-def store_rows(df: DataFrame) -> DataFrame:
-    """Project any ``(keyv, payload)`` frame onto the store schema."""
-    return df.select(F.col("keyv").cast("string"), F.col("payload").cast("string"))

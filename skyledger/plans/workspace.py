@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +60,31 @@ def delete_owned(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself when the session's JVM ends."""
+    fs, p = _hadoop_path(spark, path)
+    fs.deleteOnExit(p)
+
+
+def rename_to_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename folder ``source`` to ``target``; false, with nothing changed, when ``target`` exists.
+
+    One atomic step on HDFS, so of several writers that want the same name one succeeds.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, old = _hadoop_path(spark, source)
+    _, new = _hadoop_path(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(old), fs.makeQualified(new), no_options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True
+
+
 class ScratchTables:
     """Parquet tables that one job writes for itself below the shared checkpoint folder.
 
@@ -80,8 +106,7 @@ class ScratchTables:
         """Write ``df`` to a folder of its own that outlives this block."""
         path = new_run_folder(self.spark, name)
         df.write.parquet(path)
-        fs, p = _hadoop_path(self.spark, path)
-        fs.deleteOnExit(p)
+        delete_at_exit(self.spark, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> ScratchTables:
@@ -97,18 +122,29 @@ class StagingArea:
     Use as a context manager. ``stage`` writes a DataFrame as an external
     Parquet table below a fresh run folder, optionally bucketed (and sorted)
     by a key: a bucketed table scans as hash-partitioned on that key, so later
-    aggregations and joins on it plan without another shuffle.
+    aggregations and joins on it plan without another shuffle. One task reads a
+    bucket: ``buckets`` (by default ``spark.sql.shuffle.partitions``) must rise with the data.
+
+    Tables are called ``<namespace>_<name>`` in every run, so a run replaces what a killed
+    one left in the catalog. ``namespace`` may start with a database (``staging.nightly``);
+    runs that share a catalog at the same time need one each.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        buckets: int | None = None,
+        namespace: str = "skyledger_staging",
+    ):
         self.spark = spark
         self.folder = new_run_folder(spark, "staging", root)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tag = uuid.uuid4().hex[:12]
+        self.namespace = namespace
         self._tables: list[str] = []
 
     def table_name(self, name: str) -> str:
-        return f"{name}_{self._tag}"
+        return f"{self.namespace}_{name}"
 
     def stage(
         self,
@@ -126,6 +162,7 @@ class StagingArea:
             writer = writer.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         writer.saveAsTable(table)
+        delete_at_exit(self.spark, self.folder)
         self._tables.append(table)
         return self.spark.table(table)
 

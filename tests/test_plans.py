@@ -9,6 +9,7 @@ import tempfile
 from skyledger.operators import itineraries as it
 from skyledger.operators import reports as rp
 from skyledger.operators import searches as se
+from skyledger.plans.catalog import report_catalog
 from skyledger.plans.job import stage_inputs
 from skyledger.plans.workspace import StagingArea
 from skyledger.sources.tables import load_sources
@@ -39,6 +40,13 @@ def test_per_order_work_on_staged_legs_does_not_shuffle(spark):
         assert "Exchange" not in plan
 
 
+def test_reports_read_the_staged_legs_only(spark):
+    s = load_sources(spark, os.path.join(data_root(), "sf0.01"))
+    with StagingArea(spark, tempfile.mkdtemp(prefix="staging-")) as staging:
+        files = report_catalog(stage_inputs(staging, s, dt.date(2017, 11, 15))).inputFiles()
+    assert files and not any("air_order" in f for f in files)
+
+
 def test_search_log_is_aggregated_before_the_matching_join(spark):
     s = load_sources(spark, os.path.join(data_root(), "sf0.01"))
     intl = it.international_legs(s.orders, s.legs)

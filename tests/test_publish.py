@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from skyledger.plans import job
 from skyledger.plans.catalog import REPORT_KEYS, build_inputs, report_catalog
 from skyledger.plans.store import ReportStore
-from skyledger.plans.workspace import list_children
+from skyledger.plans.workspace import StagingArea, list_children
 from skyledger.sources.schemas import REPORT_KV_SCHEMA
 from tests.fixture import AS_OF, REPORT_KV, fixture_sources
 
@@ -44,6 +46,35 @@ def test_uncommitted_snapshot_is_ignored(spark):
     assert store.current_version() == 3
 
 
+def test_two_writers_keep_each_others_keys(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    other = [spark.createDataFrame([("a", "new a")], REPORT_KV_SCHEMA)]
+
+    class Overtaken(ReportStore):
+        """Another writer publishes right after this one has read the store."""
+
+        def read(self):
+            rows = super().read()
+            if other:
+                ReportStore(spark, root).publish(other.pop())
+            return rows
+
+    store = ReportStore(spark, root)
+    store.initialize(spark.createDataFrame([("a", "old a"), ("b", "old b"), ("c", "c")], REPORT_KV_SCHEMA))
+    Overtaken(spark, root).publish(spark.createDataFrame([("b", "new b")], REPORT_KV_SCHEMA))
+    assert store_rows(store) == [("a", "new a"), ("b", "new b"), ("c", "c")]
+    assert sorted(list_children(spark, root)) == ["v=0000000001", "v=0000000002", "v=0000000003"]
+
+
+def test_staged_tables_keep_their_names(spark):
+    legs = spark.range(3).withColumnRenamed("id", "order_id")
+    killed = StagingArea(spark, tempfile.mkdtemp(prefix="staging-"))
+    killed.stage(legs, "legs", bucket_by="order_id")
+    with StagingArea(spark, tempfile.mkdtemp(prefix="staging-")) as staging:
+        assert staging.stage(legs.limit(1), "legs").count() == 1
+    assert not spark.catalog.tableExists(killed.table_name("legs"))
+
+
 def test_report_job_publishes_and_drops_staging(spark):
     sources = fixture_sources(spark)
     root = tempfile.mkdtemp(prefix="store-")
@@ -59,23 +90,21 @@ def test_report_job_publishes_and_drops_staging(spark):
     assert store_rows(store) == again
 
 
-def test_failed_run_keeps_old_store_and_drops_staging(spark):
+def test_failed_run_keeps_old_store_and_drops_staging(spark, monkeypatch):
     sources = fixture_sources(spark)
     root = tempfile.mkdtemp(prefix="store-")
     staging_root = tempfile.mkdtemp(prefix="staging-")
     store = ReportStore(spark, root)
     store.initialize(sources.report_kv)
     before = store_rows(store)
-    broken = sources.__class__(
-        orders=sources.orders, legs=sources.legs.drop("price"), searches=sources.searches,
-        airports=sources.airports, report_kv=sources.report_kv,
-    )
-    try:
-        job.run_ticket_reports(spark, broken, store, AS_OF, staging_root=staging_root)
-    except Exception:
-        pass
-    else:
-        raise AssertionError("a run over a leg table without prices must fail")
+
+    def fail(inputs):
+        assert inputs.intl.count() > 0 and list_children(spark, staging_root) != []
+        raise RuntimeError("stopped after staging")
+
+    monkeypatch.setattr(job, "report_catalog", fail)
+    with pytest.raises(RuntimeError, match="stopped after staging"):
+        job.run_ticket_reports(spark, sources, store, AS_OF, staging_root=staging_root)
     assert store_rows(store) == before
     assert list_children(spark, staging_root) == []
 
