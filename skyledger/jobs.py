@@ -450,7 +450,7 @@ def stream_leg_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Learned probability that each searching device buys within thirty days of ``as_of``."""
-    scores, _ = buyers.purchase_propensity(_intl_searches(spark, folder), _intl(spark, folder), as_of)
+    scores, _ = buyers.purchase_propensity(_sources(spark, folder).searches, _intl(spark, folder), as_of)
     return scores
 
 

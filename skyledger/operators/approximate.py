@@ -16,8 +16,10 @@ from skyledger.functions.timetext import days_between
 
 # Relative standard deviation of the per-airport distinct-account estimate.
 DISTINCT_RSD = 0.01
-# HLL sketch size (log2 of registers) for the searcher/buyer split: about 0.05% error.
-SKETCH_LG_K = 21
+# HLL sketch size (log2 of registers) for the searcher/buyer split: about 0.4% error, 32 KB.
+SKETCH_LG_K = 16
+# Groups in which the sketches of all tasks are merged first.
+SKETCH_GROUPS = 256
 # Rank accuracy of percentile summaries: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -40,26 +42,30 @@ def approx_top_searched(
 
 
 def approx_search_conversion(intl_searches: DataFrame, buyers: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated searcher split into recent buyers and others, from HLL sketches.
+    """Estimated searcher split into recent buyers and others, from one HLL sketch for each.
 
-    ``buyusers`` is |searchers ∩ buyers| = |S| + |B| - |S ∪ B| from the
-    sketches of both sets and their union; the NULL device, if present,
+    Each side is counted by itself, never as a difference of larger estimates, so its error
+    doesn't depend on the other's size. Sketches are merged in two steps: first in
+    ``SKETCH_GROUPS`` groups of input partitions, then those. The NULL device, if present,
     counts as one more non-buyer.
     """
-    s = intl_searches.agg(
-        F.hll_sketch_agg("phoneid", lg_k).alias("s"),
-        F.max(F.col("phoneid").isNull().cast("int")).alias("has_null"),
-    ).withColumn("__one", F.lit(1))
-    b = buyers.agg(F.hll_sketch_agg("user_id", lg_k).alias("b")).withColumn("__one", F.lit(1))
-    est_s = F.hll_sketch_estimate("s")
-    est_b = F.hll_sketch_estimate("b")
-    est_u = F.hll_sketch_estimate(F.hll_union("s", "b", True))
-    both = F.greatest(F.least(est_s + est_b - est_u, est_s, est_b), F.lit(0))
-    has_rows = F.col("has_null").isNotNull()
-    nobuy = est_s - both + F.coalesce(F.col("has_null"), F.lit(0))
-    return s.join(b, "__one").select(
-        F.when(has_rows, nobuy).cast("bigint").alias("nobuyusers"),
-        F.when(has_rows, both).otherwise(F.lit(0)).cast("bigint").alias("buyusers"),
+    recent = buyers.select(F.col("user_id").alias("phoneid")).distinct().withColumn("bought", F.lit(True))
+    device, bought = F.col("phoneid"), F.col("bought").isNotNull()
+    partial = (
+        intl_searches.select("phoneid")
+        .join(recent, "phoneid", "left")
+        .withColumn("part", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("part")
+        .agg(
+            F.hll_sketch_agg(F.when(~bought, device), lg_k).alias("others"),
+            F.hll_sketch_agg(F.when(bought, device), lg_k).alias("buyers"),
+            F.max(device.isNull().cast("int")).alias("has_null"),
+        )
+    )
+    others, buying = (F.hll_sketch_estimate(F.hll_union_agg(c)) for c in ("others", "buyers"))
+    return partial.agg(
+        (others + F.max("has_null")).cast("bigint").alias("nobuyusers"),
+        F.coalesce(buying, F.lit(0)).cast("bigint").alias("buyusers"),
     )
 
 

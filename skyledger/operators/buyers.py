@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import as_date
 from skyledger.functions.timetext import days_between
+from skyledger.operators.searches import international_searches
 
 # Days after the feature snapshot in which a purchase counts as a conversion.
 HORIZON_DAYS = 30
@@ -31,11 +32,21 @@ PROPENSITY_FEATURES = [
     "routes",
     "accounts",
     "recent_searches",
-    "days_since_last",
+    "recency",
     "bought_before",
 ]
 
 
+def earlier_buyers(intl: DataFrame, snapshot: _dt.date) -> DataFrame:
+    """Devices that bought an international ticket before ``snapshot``."""
+    return (
+        intl.where(F.col("user_id").isNotNull() & (F.col("dt") < F.lit(snapshot)))
+        .select(F.col("user_id").alias("phoneid"))
+        .distinct()
+        .withColumn("bought_before", F.lit(1.0))
+    )
+
+
 def device_search_features(intl_searches: DataFrame, intl: DataFrame, snapshot: _dt.date) -> DataFrame:
     """Per device, features of its international searches and purchases before ``snapshot``."""
     d = F.lit(snapshot)
@@ -47,15 +58,10 @@ def device_search_features(intl_searches: DataFrame, intl: DataFrame, snapshot:
         F.count_distinct(route).cast("double").alias("routes"),
         F.count_distinct("uid").cast("double").alias("accounts"),
         F.count(F.when(F.col("dt") >= F.date_sub(d, 7), F.lit(1))).cast("double").alias("recent_searches"),
-        F.datediff(d, F.max("dt")).cast("double").alias("days_since_last"),
-    )
-    earlier = (
-        intl.where(F.col("user_id").isNotNull() & (F.col("dt") < d))
-        .select(F.col("user_id").alias("phoneid"))
-        .distinct()
-        .withColumn("bought_before", F.lit(1.0))
+        F.datediff(d, F.max("dt")).alias("days_since_last"),
+        (1 / F.datediff(d, F.max("dt"))).alias("recency"),
     )
-    return feats.join(earlier, "phoneid", "left").fillna(0.0, ["bought_before"])
+    return feats.join(earlier_buyers(intl, snapshot), "phoneid", "left").fillna(0.0, ["bought_before"])
 
 
 def conversion_labels(intl: DataFrame, snapshot: _dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -97,15 +103,23 @@ def propensity_pipeline() -> Pipeline:
     )
 
 
-def purchase_propensity(intl_searches: DataFrame, intl: DataFrame, as_of, horizon_days: int = HORIZON_DAYS):
-    """Score every searching device by its learned probability of buying within ``horizon_days``.
+def purchase_propensity(searches: DataFrame, intl: DataFrame, as_of, horizon_days: int = HORIZON_DAYS):
+    """Score every device of the search log by its learned probability of buying within ``horizon_days``.
 
     The model learns from the window ending at ``as_of`` (features up to
     ``as_of - horizon``, labels in the following ``horizon`` days) and scores
     each device's features as of ``as_of``. Returns the scores and the model.
     """
+    intl_searches = international_searches(searches)
     model = _fit(propensity_pipeline(), training_set(intl_searches, intl, as_of, horizon_days))
-    current = device_search_features(intl_searches, intl, as_date(as_of))
+    devices = searches.where("phoneid IS NOT NULL").select("phoneid").distinct()
+    features = device_search_features(intl_searches, intl, as_date(as_of)).drop("bought_before")
+    # Devices without an earlier international search have zeros, and no days since the last one.
+    current = (
+        devices.join(features, "phoneid", "left")
+        .join(earlier_buyers(intl, as_date(as_of)), "phoneid", "left")
+        .fillna(0.0, PROPENSITY_FEATURES)
+    )
     scored = model.transform(current)
     return (
         scored.select(
@@ -113,7 +127,7 @@ def purchase_propensity(intl_searches: DataFrame, intl: DataFrame, as_of, horizo
             vector_to_array("probability")[1].alias("propensity"),
             F.col("searches").cast("bigint").alias("searches"),
             F.col("routes").cast("bigint").alias("routes"),
-            F.col("days_since_last").cast("int").alias("days_since_last"),
+            "days_since_last",
             (F.col("bought_before") > 0).alias("bought_before"),
         ),
         model,

@@ -8,7 +8,7 @@ from skyledger.sources.schemas import (
     SEARCH_SCHEMA,
     TABLE_SCHEMAS,
 )
-from skyledger.sources.tables import Sources, load_sources, read_table, scan_table, table_path
+from skyledger.sources.tables import Sources, load_sources, read_table, scan_sources, scan_table, table_path
 
 __all__ = [
     "AIRPORT_SCHEMA",
@@ -20,6 +20,7 @@ __all__ = [
     "Sources",
     "load_sources",
     "read_table",
+    "scan_sources",
     "scan_table",
     "table_path",
 ]

@@ -1,7 +1,7 @@
 """Declared schemas of the source tables.
 
-Every source is read with an explicit schema so a drifting file layout fails
-loudly at the scan instead of silently changing report numbers. Times on the
+Every source is read with an explicit schema. A column of another type fails at
+the scan; one that a Parquet file lacks reads as NULL. Times on the
 leg table stay text here: they are parsed strictly, in one place, by
 :func:`skyledger.functions.timetext.parse_time_text`.
 """

@@ -7,6 +7,7 @@ rely on column names and types.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,15 @@ class Sources:
 
 def load_sources(spark: SparkSession, folder: str, with_store: bool = False) -> Sources:
     """Load every source table from a folder of ``<name>.parquet`` tables."""
+    return _sources(lambda name: read_table(spark, table_path(folder, name), name), with_store)
 
-    def read(name: str) -> DataFrame:
-        return read_table(spark, table_path(folder, name), name)
 
+def scan_sources(spark: SparkSession, database: str, with_store: bool = False) -> Sources:
+    """Load every source table from a database of the catalog."""
+    return _sources(lambda name: scan_table(spark, f"{database}.{name}", name), with_store)
+
+
+def _sources(read: Callable[[str], DataFrame], with_store: bool) -> Sources:
     return Sources(
         orders=read("air_order"),
         legs=read("air_order_leg"),

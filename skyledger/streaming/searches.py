@@ -53,6 +53,10 @@ def leg_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(path)
 
 
+# Tasks, and so files, among which a micro-batch spreads the staged legs of one date.
+FILES_PER_DATE = 16
+
+
 def _update_log_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id:012d}")
@@ -121,8 +125,8 @@ def search_conversion_stream(
 ) -> StreamingQuery:
     """Keep the searcher/buyer split current; ``buyers`` is a fixed table for the run.
 
-    Streaming state is one count per searching device; each micro-batch
-    rewrites the one-row result from the changed devices' log.
+    Streaming state is one count per searching device; each micro-batch logs the
+    changed devices, from which :func:`read_search_conversion` makes the split.
     """
     per_device = international_searches(searches).groupBy("phoneid").agg(F.count(F.lit(1)).alias("searchnum"))
     return _start(per_device, "update", checkpoint, once, batch_writer=_update_log_writer(table))
@@ -166,8 +170,8 @@ def stage_legs(
     state), so every row is written exactly once through the file sink's
     commit log.
     """
-    # One task per date writes that date's files, instead of every task writing every date.
-    staged = it.international_legs(orders, legs).repartition("dt")
+    # A few tasks write each date's files: new legs mostly belong to the latest dates.
+    staged = it.international_legs(orders, legs).repartition("dt", F.pmod(F.hash("order_id"), F.lit(FILES_PER_DATE)))
     return _start(
         staged,
         "append",

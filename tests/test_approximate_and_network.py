@@ -28,6 +28,16 @@ def test_approx_conversion_close(spark, folder):
         assert abs(a - e) <= max(10, 0.03 * e)
 
 
+@pytest.mark.parametrize(("searchers", "among", "outside"), [(400_000, 2_000, 40_000), (40_000, 20_000, 0), (40_000, 39_000, 9)])
+def test_approx_conversion_of_uneven_sides(spark, searchers, among, outside):
+    device = F.col("id").cast("string")
+    searches = spark.range(searchers).select(device.alias("phoneid"))
+    buyers = spark.range(searchers - among, searchers + outside).select(device.alias("user_id"))
+    row = ap.approx_search_conversion(searches.unionByName(searches.limit(1000)), buyers).first()
+    assert abs(row.nobuyusers - (searchers - among)) <= 0.03 * (searchers - among)
+    assert abs(row.buyusers - among) <= 0.03 * among
+
+
 def test_approx_top_destinations_close(spark, folder):
     exact = {r.cityname: r.peoplesnum for r in jobs.top_searched_destinations(spark, folder).collect()}
     approx = jobs.approx_top_searched_destinations(spark, folder).collect()

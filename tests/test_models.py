@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger import jobs
 from skyledger.operators import buyers, demand, fares
+from skyledger.sources.tables import load_sources
 from tests.conftest import data_root
 
 
@@ -26,6 +27,14 @@ def test_propensity_beats_chance_on_held_out_devices(spark):
     assert auc > 0.6
 
 
+def test_every_searching_device_gets_a_score(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    scores = jobs.purchase_propensity(spark, folder).collect()
+    devices = load_sources(spark, folder).searches.where("phoneid IS NOT NULL").select("phoneid").distinct().collect()
+    assert sorted(r.phoneid for r in scores) == sorted(r.phoneid for r in devices)
+    assert all(0 <= r.propensity <= 1 for r in scores)
+
+
 def test_segments_are_nearest_centroids(spark):
     folder = os.path.join(data_root(), "sf0.001")
     segments, model = buyers.traveler_segments(
