@@ -54,7 +54,7 @@ def leg_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 
 
 # Tasks, and so files, among which a micro-batch spreads the staged legs of one date.
-FILES_PER_DATE = 16
+FILES_PER_DATE = 4
 
 
 def _update_log_writer(table: str):
