@@ -12,17 +12,19 @@ catalog tables (see :func:`skyledger.sources.scan_table`).
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DEFAULT_AS_OF, as_date
 from skyledger.operators import approximate as approx
-from skyledger.operators import buyers, demand, fares
+from skyledger.operators import attribution, buyers, demand, fares
 from skyledger.operators import itineraries as it
-from skyledger.operators import network, quality
+from skyledger.operators import network, quality, recommendations
 from skyledger.operators import reports as rp
 from skyledger.operators import searches as se
+from skyledger.operators.pseudonyms import with_pseudonyms
 from skyledger.plans import catalog, job, workspace
 from skyledger.plans.store import ReportStore
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
@@ -445,6 +447,43 @@ def stream_leg_staging(spark: SparkSession, folder: str) -> DataFrame:
     return stream.read_staged_legs(spark, table)
 
 
+# Sales, recommendations and exports ------------------------------------------------
+
+
+def channel_sales_attribution(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Recently sold orders credited to the channel of the buyer's last search for the route."""
+    with workspace.StagingArea(spark) as staging, workspace.ScratchTables(spark) as scratch:
+        intl = staging.stage(_intl(spark, folder), "international_legs", bucket_by="order_id")
+        routes = staging.stage(it.order_routes(intl, as_of), "order_routes")
+        sales = attribution.channel_sales(routes, it.order_itineraries(intl), _intl_searches(spark, folder))
+        return scratch.keep(sales, "channel-sales")
+
+
+def destination_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five destinations that each searching device may like next."""
+    return recommendations.destination_recommendations(_intl_searches(spark, folder))
+
+
+def analyst_export(spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Searches, orders and legs written below ``output`` with pseudonyms for ids; returns the searches.
+
+    Exports made with the same ``secret`` join with each other. Without one, a random secret is
+    used for this export alone. Without ``output``, the files last as long as the session.
+    """
+    secret = secret if secret is not None else secrets.token_hex(32)
+    out = output or workspace.new_run_folder(spark, "analyst-export")
+    s = _sources(spark, folder)
+    searches = with_pseudonyms(s.searches.drop("query_params"), secret, {"phoneid": "device", "uid": "account"}).select(
+        F.col("phoneid").alias("device"), F.col("uid").alias("account"), "depcity", "arrcity", "interroute", "dt", "search_time"
+    )
+    searches.write.parquet(f"{out}/searches")
+    with_pseudonyms(s.orders, secret, {"user_id": "device"}).write.parquet(f"{out}/orders")
+    with_pseudonyms(s.legs, secret, {"passenger_uid": "passenger"}).write.parquet(f"{out}/legs")
+    if output is None:
+        workspace.delete_at_exit(spark, out)
+    return spark.read.schema(searches.schema).parquet(f"{out}/searches")
+
+
 # Models and forecasts -----------------------------------------------------------
 
 

@@ -457,3 +457,46 @@ SELECT d.order_id, d.passenger_uid, d.triptype, d.tripsequency, d.dep_city_name,
             WHEN d.order_id NOT IN (SELECT order_id FROM air_order) THEN 'no_order' END AS reason
 FROM air_order_leg d
 """
+
+CHANNEL_SALES_SQL = (
+    _BASE
+    + """
+, parts AS (
+  SELECT *, list_filter(string_split(query_params, '&'), lambda p: string_split(p, '=')[1] = 'src')[1] AS part FROM s
+), named AS (
+  SELECT phoneid, depcity, arrcity, search_time, nullif(substr(part, 5), '') AS channel FROM parts
+), bought AS (
+  SELECT order_id, max(create_time) AS bought FROM routes GROUP BY order_id
+), credited AS (
+  SELECT order_id, search_time, channel
+  FROM routes r JOIN bought b USING (order_id)
+  JOIN named n ON n.phoneid = r.user_id AND n.depcity = r.dep_code AND n.arrcity = r.arr_code AND n.search_time <= b.bought
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY search_time DESC, channel NULLS LAST) = 1
+), prices AS (
+  SELECT order_id, sum(price) AS total_price FROM (SELECT DISTINCT * FROM intl) GROUP BY order_id
+)
+SELECT search_time IS NOT NULL AS searched, channel, count(*) AS orders, sum(total_price) AS revenue,
+       avg(epoch_us(bought - search_time) / 3600e6) AS avg_hours
+FROM bought LEFT JOIN credited USING (order_id) LEFT JOIN prices USING (order_id)
+GROUP BY 1, 2
+"""
+)
+
+DESTINATION_RECOMMENDATIONS_SQL = """
+WITH p AS (
+  SELECT DISTINCT phoneid, arrcity FROM flight_search_log
+  WHERE interroute = 'false' AND phoneid IS NOT NULL AND arrcity IS NOT NULL
+), n AS (SELECT arrcity, count(*) AS n FROM p GROUP BY arrcity),
+pairs AS (
+  SELECT x.arrcity AS a, y.arrcity AS b, count(*) AS n FROM p x JOIN p y USING (phoneid) WHERE x.arrcity != y.arrcity GROUP BY 1, 2
+), likeness AS (
+  SELECT a, b, pairs.n / sqrt(na.n::DOUBLE * nb.n) AS l
+  FROM pairs JOIN n na ON na.arrcity = a JOIN n nb ON nb.arrcity = b
+), scores AS (
+  SELECT phoneid, b AS arrcity, round(sum(l), 9) AS score FROM p JOIN likeness ON p.arrcity = a
+  WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.phoneid = p.phoneid AND q.arrcity = b)
+  GROUP BY 1, 2
+)
+SELECT phoneid, row_number() OVER (PARTITION BY phoneid ORDER BY score DESC, arrcity) AS rank, arrcity, score
+FROM scores WHERE score > 0 QUALIFY rank <= 5
+"""

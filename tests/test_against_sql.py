@@ -54,6 +54,8 @@ CASES = [
     (jobs.stream_search_dedup, sql.DISTINCT_SEARCHES_SQL, False),
     (jobs.stream_search_conversion, sql.SEARCH_CONVERSION_SQL, False),
     (jobs.stream_hourly_search_counts, sql.HOURLY_SEARCH_COUNTS_SQL, False),
+    (jobs.channel_sales_attribution, sql.CHANNEL_SALES_SQL, False),
+    (jobs.destination_recommendations, sql.DESTINATION_RECOMMENDATIONS_SQL, False),
     (jobs.stream_leg_staging, sql.INTERNATIONAL_LEGS_SQL, False),
 ]
 
