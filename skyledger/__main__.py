@@ -4,6 +4,7 @@ Examples::
 
     python -m skyledger report-job --folder /data/tickets --store /warehouse/report_store
     python -m skyledger report-job --database tickets --store /warehouse/report_store
+    python -m skyledger warehouse-run --database tickets
     python -m skyledger backfill --folder /data/tickets --first 2017-11-01 --last 2017-11-15 --output /warehouse/history
     python -m skyledger query hesitation_time --folder /data/tickets --output /tmp/hesitation
 """
@@ -17,7 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from skyledger import jobs
-from skyledger.plans.job import backfill_reports, run_ticket_reports
+from skyledger.plans.job import backfill_reports, run_ticket_reports, run_warehouse_reports
 from skyledger.plans.store import ReportStore
 from skyledger.sources.tables import Sources, load_sources, scan_sources
 
@@ -51,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--store", required=True, help="report store location")
     job.add_argument("--as-of", default=datetime.date.today().isoformat(), help="report date, today if left out")
 
+    warehouse = sub.add_parser("warehouse-run", help="today's reports into the report_kv table of the same database")
+    warehouse.add_argument("--database", required=True, help="catalog database with the five tables")
+
     back = sub.add_parser("backfill", help="payloads for every report date of a range")
     _add_source(back)
     back.add_argument("--first", required=True)
@@ -68,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         sources = _sources(spark, args, with_store=True)
         version = run_ticket_reports(spark, sources, ReportStore(spark, args.store), args.as_of)
         print(f"published report store version {version}")
+    elif args.command == "warehouse-run":
+        run_warehouse_reports(spark, args.database)
     elif args.command == "backfill":
         backfill_reports(spark, _sources(spark, args), args.first, args.last, args.output)
     else:

@@ -1,6 +1,6 @@
 """Column-level helpers: strict time parsing, report dates, buckets and top-k."""
 
-from skyledger.functions.dates import DEFAULT_AS_OF, as_date, cutoff, cutoff_date, day_range
+from skyledger.functions.dates import DEFAULT_AS_OF, as_date, cutoff, cutoff_date
 from skyledger.functions.histograms import bucket_label, in_bucket, labelled_histogram, wide_histogram
 from skyledger.functions.ranking import DEFAULT_K, top_k
 from skyledger.functions.timetext import days_between, is_time_text, parse_time_text, seconds_between
@@ -12,7 +12,6 @@ __all__ = [
     "bucket_label",
     "cutoff",
     "cutoff_date",
-    "day_range",
     "days_between",
     "in_bucket",
     "is_time_text",

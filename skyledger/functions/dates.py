@@ -36,9 +36,3 @@ def cutoff_date(as_of: str | _dt.date | None, months: int = WINDOW_MONTHS) -> _d
 def cutoff(as_of: str | _dt.date | None, months: int = WINDOW_MONTHS) -> Column:
     """The window's lower bound as a DATE literal, folded into the plan as a constant."""
     return F.lit(cutoff_date(as_of, months))
-
-
-def day_range(first: str | _dt.date, last: str | _dt.date) -> list[_dt.date]:
-    """Every day from ``first`` to ``last``, inclusive."""
-    a, b = as_date(first), as_date(last)
-    return [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]

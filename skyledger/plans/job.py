@@ -9,24 +9,26 @@ failed run leaves the store as it was, and a rerun gives the same store.
 
 ``backfill_reports``: the fifteen payloads for every report date of a range,
 one written partition per date (rerunning a date replaces its partition).
-Date-independent inputs are staged once and shared by all dates.
+
+``run_warehouse_reports``: today's reports between the tables of a catalog database.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import as_date, day_range
+from skyledger.functions.dates import as_date
 from skyledger.operators import itineraries as it
 from skyledger.operators import searches as se
-from skyledger.plans.catalog import REPORTS, build_inputs, for_date, report_catalog
-from skyledger.plans.store import ReportStore
+from skyledger.plans.catalog import REPORTS, build_inputs, report_catalog
+from skyledger.plans.current import replace_rows
+from skyledger.plans.history import ReportDays, moving_payloads
+from skyledger.plans.store import ReportStore, replace_keys
 from skyledger.plans.workspace import StagingArea
-from skyledger.sources.tables import Sources
+from skyledger.sources.tables import Sources, scan_sources
 
 
 def stage_inputs(staging: StagingArea, sources: Sources, as_of: _dt.date):
@@ -63,6 +65,21 @@ def run_ticket_reports(
         return store.publish(report_catalog(inputs))
 
 
+def run_warehouse_reports(spark: SparkSession, database: str) -> None:
+    """Today's reports from a database's tables into its ``report_kv`` table, as a scheduler starts it.
+
+    The report date is the date on which the run starts, in the session's time zone. The
+    fifteen keys are replaced in one step; all other rows stay as they are. Let one run at a
+    time write to the table.
+    """
+    today = spark.sql("SELECT current_date()").first()[0]
+    sources = scan_sources(spark, database)
+    table = f"{database}.report_kv"
+    with StagingArea(spark, namespace=f"{database}.skyledger_staging") as staging:
+        payloads = staging.stage(report_catalog(stage_inputs(staging, sources, today)), "report_payloads")
+        replace_rows(spark, table, replace_keys(spark.table(table), payloads).coalesce(1), "report_kv")
+
+
 def backfill_reports(
     spark: SparkSession,
     sources: Sources,
@@ -74,33 +91,26 @@ def backfill_reports(
     """Write ``(keyv, payload)`` for every day from ``first`` to ``last`` below ``output``.
 
     Each date is its own partition folder ``<output>/as_of=<date>``, replaced
-    as a whole when that date is rerun, so dates never conflict. Reports
-    that do not depend on the date are computed once and written under every
-    date.
+    as a whole when that date is rerun. All dates are computed together (see
+    :mod:`skyledger.plans.history`), so a longer range takes no more jobs.
     """
-    days = day_range(first, last)
-    if not days:
+    days = ReportDays(as_date(first), as_date(last))
+    if days.first > days.last:
         return
     static = tuple(r for r in REPORTS if not r.uses_as_of)
-    moving = tuple(r for r in REPORTS if r.uses_as_of)
     with StagingArea(spark, staging_root, namespace="skyledger_backfill") as staging:
-        base = stage_inputs(staging, sources, days[0])
-        fixed = staging.stage(report_catalog(base, static), "fixed_payloads")
-        # Every date's window starts on or after the first date's cutoff: date-dependent
-        # reports read only these rows (still bucketed by order), not the whole history.
-        recent = staging.stage(it.recent_rows(base.intl, days[0]), "recent_legs", bucket_by="order_id")
-        moving_base = replace(base, intl=recent)
-
-        def write_day(day: _dt.date) -> None:
-            # The date's routes feed four reports: stage them once instead of planning them four times.
-            name = f"order_routes_{day.strftime('%Y%m%d')}"
-            routes = staging.stage(it.order_routes(recent, day), name)
-            payloads = fixed.unionByName(report_catalog(for_date(moving_base, day, routes=routes), moving))
-            payloads.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/as_of={day.isoformat()}")
-            staging.drop(name)
-
-        for day in days:
-            write_day(day)
+        intl = staging.stage(
+            it.international_legs(sources.orders, sources.legs), "international_legs", bucket_by="order_id"
+        )
+        fixed = report_catalog(build_inputs(sources, days.first, intl=intl), static)
+        payloads = days.every_day(fixed).unionByName(moving_payloads(staging, sources, intl, days))
+        (
+            payloads.repartition("as_of")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("as_of")
+            .parquet(output)
+        )
 
 
 def read_backfill(spark: SparkSession, output: str) -> DataFrame:

@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 SortKey = tuple[str, bool]
 
 
-def object_payload(report: DataFrame, key: str) -> DataFrame:
-    """``(keyv, payload)`` with the one-row ``report`` as a JSON object."""
-    row = F.struct(*[F.col(f"`{c}`") for c in report.columns])
-    return report.select(F.lit(key).alias("keyv"), F.to_json(row).alias("payload"))
+def _members(report: DataFrame, by: Sequence[str]) -> Column:
+    return F.struct(*[F.col(f"`{c}`") for c in report.columns if c not in by])
+
+
+def object_payload(report: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """``(keyv, payload)`` with the one-row ``report`` as a JSON object.
+
+    With ``by``, the report has one row per value of these columns, and so has the result.
+    """
+    return report.select(*by, F.lit(key).alias("keyv"), F.to_json(_members(report, by)).alias("payload"))
 
 
 def _sort_struct(sort: Sequence[SortKey]) -> Column:
@@ -33,17 +39,17 @@ def _sort_struct(sort: Sequence[SortKey]) -> Column:
     return F.struct(*fields)
 
 
-def array_payload(report: DataFrame, key: str, sort: Sequence[SortKey]) -> DataFrame:
+def array_payload(report: DataFrame, key: str, sort: Sequence[SortKey], by: Sequence[str] = ()) -> DataFrame:
     """``(keyv, payload)`` with the report rows as a JSON array ordered by ``sort``.
 
-    The rows are gathered with one global ``collect_list``; callers pass only
-    bounded reports (top-k lists and bucket histograms), never raw data.
+    The rows are gathered with one ``collect_list``, or one per value of the columns
+    ``by``; callers pass only bounded reports (top-k lists and bucket histograms), never
+    raw data.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in report.columns])
-    items = F.array_sort(F.collect_list(F.struct(_sort_struct(sort).alias("k"), row.alias("row"))))
-    return report.agg(F.to_json(F.transform(items, lambda x: x.getField("row"))).alias("payload")).select(
-        F.lit(key).alias("keyv"), "payload"
-    )
+    row = _members(report, by).alias("row")
+    items = F.array_sort(F.collect_list(F.struct(_sort_struct(sort).alias("k"), row)))
+    payload = F.to_json(F.transform(items, lambda x: x.getField("row"))).alias("payload")
+    return report.groupBy(*by).agg(payload).select(*by, F.lit(key).alias("keyv"), "payload")
 
 
 def legacy_quotes(payloads: DataFrame) -> DataFrame:
