@@ -26,6 +26,7 @@ from skyledger.operators import reports as rp
 from skyledger.operators import searches as se
 from skyledger.operators.pseudonyms import with_pseudonyms
 from skyledger.plans import catalog, job, workspace
+from skyledger.plans.current import create_table
 from skyledger.plans.store import ReportStore
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
 from skyledger.sources.tables import Sources, load_sources
@@ -395,26 +396,44 @@ def min_legs_between_airports(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------------
 
 
-def _run_stream(spark: SparkSession, name: str, start) -> str:
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder that lasts as long as the session."""
     run = workspace.new_run_folder(spark, name)
-    query = start(f"{run}/table", f"{run}/checkpoint")
-    query.awaitTermination()
+    workspace.delete_at_exit(spark, run)
+    return run
+
+
+def _run_to_folder(spark: SparkSession, name: str, start) -> str:
+    """Run a stream from the beginning into a folder of rows."""
+    run = _run_folder(spark, name)
+    start(f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return f"{run}/table"
 
 
+def _run_to_table(spark: SparkSession, name: str, schema: str, start) -> str:
+    """Run a stream from the beginning into a keyed table, which replaces the last run's."""
+    run = _run_folder(spark, f"stream-{name}")
+    table = f"skyledger_{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_table(spark, table, schema, f"{run}/table")
+    start(table, f"{run}/checkpoint").awaitTermination()
+    return table
+
+
 def stream_international_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-destination international searches and devices, maintained from the search-log stream."""
     searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
-    table = _run_stream(
-        spark, "stream-search-counts", lambda t, c: stream.international_search_counts(searches, t, c)
+    return spark.table(
+        _run_to_table(
+            spark, "search_counts", stream.SEARCH_COUNTS, lambda t, c: stream.international_search_counts(searches, t, c)
+        )
     )
-    return stream.read_search_counts(spark, table)
 
 
 def stream_search_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The search-log stream with double-logged rows removed."""
     searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
-    table = _run_stream(spark, "stream-search-dedup", lambda t, c: stream.deduplicated_searches(searches, t, c))
+    table = _run_to_folder(spark, "stream-search-dedup", lambda t, c: stream.deduplicated_searches(searches, t, c))
     return spark.read.schema(SEARCH_SCHEMA).parquet(table) if workspace.path_exists(spark, table) else (
         spark.createDataFrame([], SEARCH_SCHEMA)
     )
@@ -423,25 +442,32 @@ def stream_search_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_search_conversion(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Searcher/buyer split kept current from the search-log stream."""
     searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
-    buyers = _buyers(spark, folder, as_of)
-    table = _run_stream(
-        spark, "stream-search-conversion", lambda t, c: stream.search_conversion_stream(searches, buyers, t, c)
-    )
-    return stream.read_search_conversion(spark, table, buyers)
+    with workspace.ScratchTables(spark) as scratch:
+        buyers = scratch.save(_buyers(spark, folder, as_of), "recent-buyers")
+        table = _run_to_table(
+            spark,
+            "search_conversion",
+            stream.SEARCH_CONVERSION,
+            lambda t, c: stream.search_conversion_stream(searches, buyers, t, c),
+        )
+    return stream.read_search_conversion(spark, table)
 
 
 def stream_hourly_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """International searches per hour and destination, late rows included."""
     searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
-    table = _run_stream(spark, "stream-hourly-searches", lambda t, c: stream.hourly_search_counts(searches, t, c))
-    return stream.read_hourly_counts(spark, table)
+    return spark.table(
+        _run_to_table(
+            spark, "hourly_searches", stream.HOURLY_COUNTS, lambda t, c: stream.hourly_search_counts(searches, t, c)
+        )
+    )
 
 
 def stream_leg_staging(spark: SparkSession, folder: str) -> DataFrame:
     """International legs staged incrementally from the leg stream."""
     legs = stream.read_stream(spark, folder, "air_order_leg", LEG_SCHEMA)
     orders = _sources(spark, folder).orders
-    table = _run_stream(spark, "stream-leg-staging", lambda t, c: stream.stage_legs(legs, orders, t, c))
+    table = _run_to_folder(spark, "stream-leg-staging", lambda t, c: stream.stage_legs(legs, orders, t, c))
     if not workspace.path_exists(spark, table):
         return _intl(spark, folder).limit(0)
     return stream.read_staged_legs(spark, table)

@@ -23,6 +23,12 @@ def table_location(spark: SparkSession, table: str) -> str:
     return _property(spark, table, "Location").rstrip("/")
 
 
+def create_table(spark: SparkSession, table: str, schema: str, folder: str | None = None) -> None:
+    """An empty Parquet table unless it exists; by default its files lie in the database's folder."""
+    location = f" LOCATION '{folder}'" if folder else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet{location}")
+
+
 def replace_rows(spark: SparkSession, table: str, rows: DataFrame, label: str = "rows") -> str:
     """Make ``rows``, which may be computed from the table itself, its whole content.
 

@@ -4,23 +4,28 @@ Sources are Parquet folders read as append-only streams. Every query keeps
 its progress and state in a checkpoint location, so a restart after a stop
 resumes from the last committed micro-batch without losing or repeating rows.
 
-Keyed results are kept in an *update log*: each micro-batch writes the rows
-whose keys changed to ``<table>/batch_id=<n>``, replacing that folder if the
-batch is replayed after a failure, and readers take the row of each key from
-its newest batch (:func:`read_update_log`). This gives per-key upserts with
-exactly-once effect on plain Parquet storage.
+Keyed results are kept in catalog tables that hold one current row per key. Each
+micro-batch merges its changes into the table and swaps the result in as a whole, so
+these tables are for results that stay small however long the log grows. The folder
+name of a table's rows tells the batch they include: a batch replayed after a failure
+changes nothing twice. A table belongs to one checkpoint location; start both anew
+together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import itineraries as it
 from skyledger.operators.reports import search_conversion_from_counts
 from skyledger.operators.searches import international_searches
-from skyledger.plans.workspace import is_folder, path_exists
+from skyledger.plans.current import create_table, replace_rows, table_location
+from skyledger.plans.workspace import delete_owned, is_folder
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
 
 
@@ -57,23 +62,31 @@ def leg_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 FILES_PER_DATE = 4
 
 
-def _update_log_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id:012d}")
-
-    return write
+def _last_batch(location: str) -> int:
+    """The newest batch in a table's rows, from the name of their folder; -1 before the first."""
+    found = re.search(r"/batch-([0-9]+)-[0-9a-f]+$", location)
+    return int(found.group(1)) if found else -1
 
 
-def read_update_log(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest row of every key in an update log (NULL keys compare equal).
+def _merging(spark: SparkSession, table: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+    """Write each micro-batch by replacing the table's rows with ``merge(rows, batch)``.
 
-    ``schema`` (DDL, without ``batch_id``) types an empty log, before any batch.
+    ``spark`` is the session that started the stream, not the batch's own copy of it, so
+    that its later reads find the new rows. Other applications have to refresh the table.
     """
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(table)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch_id")
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if _last_batch(table_location(spark, table)) >= batch_id:
+            # Replayed after the swap: only the stream's own state still has to catch up.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        written.append(replace_rows(spark, table, merge(spark.table(table), batch), f"batch-{batch_id}"))
+        # The rows before the present ones stay for readers that have just begun.
+        if len(written) > 2:
+            delete_owned(spark, written.pop(0))
+
+    return write
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, once: bool, batch_writer=None, configure=None) -> StreamingQuery:
@@ -84,25 +97,40 @@ def _start(df: DataFrame, mode: str, checkpoint: str, once: bool, batch_writer=N
     return writer.start()
 
 
+SEARCH_COUNTS = "arrcity string, searches bigint, devices bigint"
+
+
 def international_search_counts(
     searches: DataFrame, table: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Maintain per-destination international search counts and distinct devices.
+    """Maintain a table of international searches and distinct devices per destination.
 
-    State is one counter per (arrcity, phoneid): its rows give both the
-    search count (sum) and the distinct devices (non-NULL keys) of a
-    destination, so no set of devices is ever held per destination.
+    State holds one counter per destination and one per (destination, device), so no set
+    of devices is ever held per destination. A device is new in the batch whose time is
+    that of its first search.
     """
-    pairs = international_searches(searches).groupBy("arrcity", "phoneid").agg(F.count(F.lit(1)).alias("n"))
-    return _start(pairs, "update", checkpoint, once, batch_writer=_update_log_writer(table))
+    create_table(searches.sparkSession, table, SEARCH_COUNTS)
+    everyone = F.lit(None).cast("string")
+    counters = (
+        international_searches(searches)
+        .select("arrcity", F.explode(F.array_distinct(F.array(everyone, "phoneid"))).alias("device"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("arrcity", "device")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("batch_time").alias("since"))
+        .withColumn("is_new", F.col("since") == F.current_timestamp())
+    )
 
+    def merge(current: DataFrame, changed: DataFrame) -> DataFrame:
+        is_device = F.col("device").isNotNull()
+        changes = changed.groupBy("arrcity").agg(
+            F.max(F.when(~is_device, F.col("n"))).alias("searches"),
+            F.count(F.when(is_device & F.col("is_new"), F.lit(1))).alias("devices"),
+        )
+        # Counters only rise, so the greater count of searches is the newer one.
+        merged = current.unionByName(changes).groupBy("arrcity")
+        return merged.agg(F.max("searches").alias("searches"), F.sum("devices").alias("devices")).coalesce(1)
 
-def read_search_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Per-destination result of :func:`international_search_counts`."""
-    latest = read_update_log(spark, table, ["arrcity", "phoneid"], "arrcity string, phoneid string, n bigint")
-    return latest.groupBy("arrcity").agg(
-        F.sum("n").cast("bigint").alias("searches"), F.count("phoneid").alias("devices")
-    )
+    return _start(counters, "update", checkpoint, once, batch_writer=_merging(searches.sparkSession, table, merge))
 
 
 SEARCH_COLUMNS = [f.name for f in SEARCH_SCHEMA.fields]
@@ -112,53 +140,70 @@ def deduplicated_searches(searches: DataFrame, output: str, checkpoint: str, onc
     """Append every distinct search row once to a Parquet table (NULLs compare equal).
 
     The file sink commits each micro-batch with its own log, so a replayed
-    batch never appends twice.
+    batch never appends twice. State holds every distinct row's short columns and a
+    digest of its request parameters.
     """
-    distinct = searches.dropDuplicates(SEARCH_COLUMNS)
+    short = [c for c in SEARCH_COLUMNS if c != "query_params"]
+    digest = F.sha2("query_params", 256)
+    distinct = searches.withColumn("digest", digest).dropDuplicates([*short, "digest"]).select(*SEARCH_COLUMNS)
     return _start(
         distinct, "append", checkpoint, once, configure=lambda w: w.format("parquet").option("path", output)
     )
 
 
+SEARCH_CONVERSION = "nobuyusers bigint, buyusers bigint"
+
+
 def search_conversion_stream(
     searches: DataFrame, buyers: DataFrame, table: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Keep the searcher/buyer split current; ``buyers`` is a fixed table for the run.
+    """Keep the one-row searcher/buyer split in a table current.
 
-    Streaming state is one count per searching device; each micro-batch logs the
-    changed devices, from which :func:`read_search_conversion` makes the split.
+    ``buyers`` is read in every batch, so pass a written table. State holds each searching
+    device once; a batch adds the devices that it is the first to show.
     """
-    per_device = international_searches(searches).groupBy("phoneid").agg(F.count(F.lit(1)).alias("searchnum"))
-    return _start(per_device, "update", checkpoint, once, batch_writer=_update_log_writer(table))
+    create_table(searches.sparkSession, table, SEARCH_CONVERSION)
+    devices = international_searches(searches).select("phoneid").dropDuplicates()
 
+    def merge(current: DataFrame, new_devices: DataFrame) -> DataFrame:
+        return _total_split(current.unionByName(search_conversion_from_counts(new_devices, buyers)))
 
-def read_search_conversion(spark: SparkSession, table: str, buyers: DataFrame) -> DataFrame:
-    """Result of :func:`search_conversion_stream`."""
-    per_device = read_update_log(spark, table, ["phoneid"], "phoneid string, searchnum bigint")
-    return search_conversion_from_counts(per_device, buyers)
+    return _start(devices, "append", checkpoint, once, batch_writer=_merging(searches.sparkSession, table, merge))
+
+
+def _total_split(splits: DataFrame) -> DataFrame:
+    return splits.agg(
+        F.sum("nobuyusers").alias("nobuyusers"), F.coalesce(F.sum("buyusers"), F.lit(0)).alias("buyusers")
+    )
+
+
+def read_search_conversion(spark: SparkSession, table: str) -> DataFrame:
+    """The table of :func:`search_conversion_stream`, with its one row also before any search."""
+    return _total_split(spark.table(table))
+
+
+HOURLY_COUNTS = "window_start timestamp_ntz, arrcity string, searches bigint"
 
 
 def hourly_search_counts(searches: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """International searches per (hour of search_time, arrcity); late rows update their own hour.
+    """Maintain a table of international searches per (hour of search_time, arrcity).
 
     No watermark is set, so an hour's count stays open for rows that arrive
     days later; state holds one counter per (hour, destination).
     """
+    create_table(searches.sparkSession, table, HOURLY_COUNTS)
     hourly = (
         international_searches(searches)
         .groupBy(F.window("search_time", "1 hour").alias("w"), "arrcity")
         .agg(F.count(F.lit(1)).alias("searches"))
         .select(F.col("w.start").alias("window_start"), "arrcity", "searches")
     )
-    return _start(hourly, "update", checkpoint, once, batch_writer=_update_log_writer(table))
 
+    def merge(current: DataFrame, changed: DataFrame) -> DataFrame:
+        # Counters only rise, so the greater count is the newer one.
+        return current.unionByName(changed).groupBy("window_start", "arrcity").agg(F.max("searches").alias("searches"))
 
-def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Result of :func:`hourly_search_counts`."""
-    schema = "window_start timestamp_ntz, arrcity string, searches bigint"
-    return read_update_log(spark, table, ["window_start", "arrcity"], schema).select(
-        "window_start", "arrcity", F.col("searches").cast("bigint").alias("searches")
-    )
+    return _start(hourly, "update", checkpoint, once, batch_writer=_merging(searches.sparkSession, table, merge))
 
 
 def stage_legs(
