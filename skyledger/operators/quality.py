@@ -30,6 +30,15 @@ def column_format_ok(name: str, c: Column) -> Column | None:
     return None
 
 
+# Longer texts are compared by digest, so that distinct counts don't shuffle the texts.
+_LONG_TEXTS = ("query_params",)
+
+
+def _comparable(name: str) -> Column:
+    c = F.col(f"`{name}`")
+    return F.sha2(c, 256) if name in _LONG_TEXTS else c
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values, malformed values, repeated rows.
 
@@ -40,13 +49,14 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     for name in df.columns:
         c = F.col(f"`{name}`")
         aggs.append(F.count(c).alias(f"{name}__filled"))
-        aggs.append(F.count_distinct(c).alias(f"{name}__distinct"))
+        aggs.append(F.count_distinct(_comparable(name)).alias(f"{name}__distinct"))
         ok = column_format_ok(name, c)
         bad = F.count(F.when(c.isNotNull() & ~ok, F.lit(1))) if ok is not None else F.lit(0).cast("bigint")
         aggs.append(bad.alias(f"{name}__malformed"))
     # Both aggregates are single rows; they meet on a constant key.
     stats = df.agg(*aggs).withColumn("__one", F.lit(1))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("__distinct_rows")).withColumn("__one", F.lit(1))
+    distinct = df.select(*[_comparable(name).alias(name) for name in df.columns]).distinct()
+    distinct_rows = distinct.agg(F.count(F.lit(1)).alias("__distinct_rows")).withColumn("__one", F.lit(1))
     rows = []
     for name in df.columns:
         rows.append(

@@ -61,11 +61,8 @@ def orders_by_bound(intl: DataFrame, first: _dt.date) -> DataFrame:
     """
     recent = it.recent_rows(intl, first)
     earlier = F.lag("dt").over(Window.partitionBy("order_id").orderBy("dt"))
-    bounds = (
-        recent.select("order_id", "dt")
-        .distinct()
-        .select("order_id", F.coalesce(earlier, F.date_sub(cutoff(first), 1)).alias("after"), F.col("dt").alias("until"))
-    )
+    after = F.coalesce(earlier, F.date_sub(cutoff(first), 1)).alias("after")
+    bounds = recent.select("order_id", "dt").distinct().select("order_id", after, F.col("dt").alias("until"))
     rows = recent.join(bounds, "order_id").where(F.col("dt") >= F.col("until"))
     return rows.withColumn("order_id", F.struct("order_id", "after", "until")).drop("after", "until")
 
@@ -89,16 +86,14 @@ def _top_booked(days: ReportDays, routes: DataFrame, airports: DataFrame, code:
 
 def _devices(days: ReportDays, per_device: DataFrame, intl: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Searching devices split by recent purchases, and search counts of those without."""
-    purchases = (
-        intl.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("phoneid")).agg(F.max("dt").alias("bought"))
-    )
+    known = intl.where(F.col("user_id").isNotNull())
+    purchases = known.groupBy(F.col("user_id").alias("phoneid")).agg(F.max("dt").alias("bought"))
     buckets = [
         F.count(F.when(in_bucket(F.col("searchnum"), low, high, "both"), F.lit(1))).alias(label)
         for label, low, high in rp.SEARCH_FREQUENCY_BUCKETS
     ]
-    counts = (
-        per_device.join(purchases, "phoneid", "left").groupBy("bought").agg(F.count(F.lit(1)).alias("devices"), *buckets)
-    )
+    devices = per_device.join(purchases, "phoneid", "left")
+    counts = devices.groupBy("bought").agg(F.count(F.lit(1)).alias("devices"), *buckets)
     dated = days.every_day(counts)
     is_buyer = F.coalesce(F.col("bought") >= F.add_months("as_of", -WINDOW_MONTHS), F.lit(False))
     per_day = dated.groupBy("as_of").agg(
