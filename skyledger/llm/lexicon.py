@@ -51,3 +51,10 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 Batches = Iterator[pa.RecordBatch]
+
+
+def in_slices(batches: Batches, n: int) -> Batches:
+    """The same rows in batches of at most ``n``, so that what is made of one takes little memory."""
+    for rows in batches:
+        for first in range(0, rows.num_rows, n):
+            yield rows.slice(first, n)

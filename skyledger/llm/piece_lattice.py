@@ -5,11 +5,12 @@ that join the piece table are the edges of the word's lattice. The edges of a wo
 folded in the order of the model's merges: the best-scored edge over two neighbouring
 pieces replaces them, until none is left. This is how byte-pair models encode; the
 highest-scoring path (Viterbi) would be right for unigram models only. Characters without a
-piece become their UTF-8 bytes.
+piece become their UTF-8 bytes. A document's ids are those of its words in turn.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -17,16 +18,22 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.llm.documents import load_documents, shown_id, texts
-from skyledger.llm.lexicon import Batches, batch
+from skyledger.llm.lexicon import Batches, Frequent, batch, in_slices, with_row
 from skyledger.llm.pretokens import tokenizer_file
-from skyledger.llm.text_blocks import TextBlock
-from skyledger.llm.token_counts import add_up, distinct_pretokens
+from skyledger.llm.text_blocks import TextBlock, span_hashes, text_blocks
+from skyledger.llm.token_counts import distinct_pretokens
 from skyledger.plans.workspace import ScratchTables
 
 # Stands for a space inside pieces.
 MARK = "▁"
+# Words of more pieces than this are joined, however frequent, so that the table every task holds stays small.
+LONG_WORD = 32
+# Documents whose distinct words, and whose ids and text, a task makes at once.
+WORD_ROWS = 2000
+SLICE_ROWS = 256
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -125,32 +132,115 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return lattice.mapInArrow(folded, "word long, n long, text string, ids array<int>")
 
 
-def decode_words(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(word, decoded): the text that the ``ids`` of each word stand for."""
-    plain = F.encode(F.replace("piece", F.lit(MARK), F.lit(" ")), "UTF-8")
-    spelled = F.when(F.col("score").isNotNull(), plain).otherwise(F.unhex(F.substring("piece", 4, 2)))
-    letters = pieces.select("id", F.hex(spelled).alias("letters"))
-    return (
-        encoded.select("word", F.posexplode("ids").alias("at", "id"))
-        .join(F.broadcast(letters), "id")
-        .groupBy("word").agg(F.array_sort(F.collect_list(F.struct("at", "letters"))).alias("parts"))
-        .select("word", F.decode(F.unhex(F.array_join("parts.letters", "")), "UTF-8").alias("decoded"))
-    )
+def decoder(pieces: DataFrame) -> Callable[[Batches], Batches]:
+    """What adds ``decoded`` to batches with ``ids``."""
+    letters = {
+        i: bytes([int(piece[1:-1], 16)]) if score is None else piece.replace(MARK, " ").encode()
+        for piece, i, score in pieces.select("piece", "id", "score").collect()
+    }
+    shared = pieces.sparkSession.sparkContext.broadcast(letters)
+
+    def decoded(batches: Batches) -> Batches:
+        spell = shared.value.__getitem__
+        for rows in in_slices(batches, SLICE_ROWS):
+            own = [b"".join(map(spell, ids.values.to_numpy().tolist())).decode() for ids in rows.column("ids")]
+            yield rows.append_column("decoded", pa.array(own, pa.string()))
+
+    return decoded
+
+
+def decode_ids(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``encoded`` with one more column ``decoded``: the text that the ``ids`` of each row stand for."""
+    return encoded.mapInArrow(decoder(pieces), StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
 
 
-def count_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) of every row, as the model file's library counts pieces.
+class FrequentIds:
+    """Ids of the most frequent words; every other word has the single id ``hole``."""
 
-    Null and empty texts have none. Rows that repeat a ``doc_id`` are counted each by itself.
+    def __init__(self, words: DataFrame, hole: int):
+        self.table = Frequent(words.where(F.size("ids") <= LONG_WORD), ["ids"])
+        ids = [*self.table.columns.pop("ids")[:-1], np.array([hole])]
+        self.size = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.first = np.cumsum(self.size) - self.size
+        self.ids = np.concatenate(ids).astype(np.min_scalar_type(hole))
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in turn, how many belong to each word, and whether it is known here."""
+        place, found = self.table.find(hashes)
+        first, size = self.first[place], self.size[place]
+        return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())], size, found
+
+
+def encode_texts(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
+    """(doc_id, ids) of every row, as the model file's library encodes its text.
+
+    With ``decode`` the same tasks add ``decoded``, as :func:`decode_ids` does. Null and empty texts have no ids. Rows that repeat a ``doc_id`` are encoded each by itself.
     """
-    spark, source = docs.sparkSession, marked_texts(docs)
+    spark, source, pieces = docs.sparkSession, marked_texts(docs), piece_table(docs.sparkSession, model)
+    hole = pieces.agg(F.max("id")).first()[0] + 1
+    kind = np.min_scalar_type(hole)
     with ScratchTables(spark) as scratch:
-        encoded = encode_words(distinct_pretokens(source, spaced_words), piece_table(spark, model))
-        words = scratch.save(encoded.select("word", "n", F.size("ids").cast("long").alias("tokens")), "words")
-        return add_up(source, words, spaced_words, scratch)
+        words = scratch.keep(encode_words(distinct_pretokens(source, spaced_words, WORD_ROWS), pieces).select("word", "n", "ids"), "word-ids")
+        frequent = spark.sparkContext.broadcast(FrequentIds(words, hole))
+
+        def known_ids(batches: Batches) -> Batches:
+            """A row per document, with a hole for each word that isn't known here, and one per such word."""
+            for rows in batches:
+                row, doc_id = (rows.column(c).to_numpy() for c in ("row", "doc_id"))
+                for block in text_blocks(rows.column("text")):
+                    starts, ends = spaced_words(block)
+                    hashes, document = span_hashes(block.data, starts, ends), block.document_of(starts)
+                    ids, size, found = frequent.value.look_up(hashes)
+                    per_text = np.bincount(document, size, minlength=block.n).astype(np.int64)
+                    bounds = np.concatenate([[0], np.cumsum(per_text)]) * kind.itemsize
+                    column = pa.Array.from_buffers(
+                        pa.binary(), block.n, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
+                    )
+                    own, rest = slice(block.first, block.first + block.n), np.flatnonzero(~found)
+                    yield batch(
+                        {
+                            "row": np.append(row[own], row[block.first + document[rest]]),
+                            "doc_id": np.append(doc_id[own], np.zeros(len(rest), np.int64)),
+                            "word": pa.concat_arrays([pa.nulls(block.n, pa.int64()), pa.array(hashes[rest].view(np.int64))]),
+                            "at": np.append(np.zeros(block.n, np.int64), starts[rest]),
+                            "known": pa.concat_arrays([column, pa.nulls(len(rest), pa.binary())]),
+                        }
+                    )
+
+        parts = scratch.keep(
+            with_row(source).mapInArrow(known_ids, "row long, doc_id long, word long, at long, known binary"), "known-ids"
+        )
+
+    def filled(batches: Batches) -> Batches:
+        """Put the ids of the other words, in the order of the text, into the holes."""
+        for rows in in_slices(batches, SLICE_ROWS):
+            out = []
+            for known, rare in zip(rows.column("known"), rows.column("rare")):
+                ids = np.frombuffer(known.as_buffer(), kind).astype(np.int32)
+                if rare.is_valid:
+                    size = np.ones(len(ids), np.int64)
+                    size[ids == hole] = rare.values.value_lengths().to_numpy()
+                    ids = np.repeat(ids, size)
+                    ids[ids == hole] = rare.values.flatten().to_numpy()
+                out.append(ids)
+            yield batch({"doc_id": rows.column("doc_id"), "ids": pa.array(out, pa.list_(pa.int32()))})
+
+    rare = (
+        parts.where("word IS NOT NULL").select("row", "at", "word")
+        .join(words.select("word", "ids"), "word")
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).getField("ids").alias("rare"))
+    )
+    known = parts.where("word IS NULL").select("row", "doc_id", "known")
+    joined = known.join(rare, "row", "left")
+    if not decode:
+        return joined.mapInArrow(filled, "doc_id long, ids array<int>")
+    decoded = decoder(pieces)
+    return joined.mapInArrow(lambda batches: decoded(filled(batches)), "doc_id long, ids array<int>, decoded string")
 
 
 def pieces_of_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Per document of the folder: the number of SentencePiece pieces."""
-    counts = count_pieces(load_documents(spark, folder), model or tokenizer_file("piece_bpe_32k.model"))
-    return counts.select(shown_id("doc_id"), F.col("n_tokens").alias("n_pieces"))
+    """Per document of the folder: its SentencePiece ids, their number, and the text decoded from them."""
+    model = model or tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_texts(load_documents(spark, folder), model, decode=True)
+    # The first space is the one that the model puts before every text.
+    return encoded.select(shown_id("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", F.expr("substring(decoded, 2)").alias("decoded"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import load_documents, shown_id, texts
-from skyledger.llm.lexicon import Batches, Frequent, batch, with_row
+from skyledger.llm.lexicon import Batches, Frequent, batch, in_slices, with_row
 from skyledger.llm.pretokens import Encoder, pretokens, tokenizer_file
 from skyledger.llm.text_blocks import TextBlock, span_hashes, text_blocks
 from skyledger.plans.workspace import ScratchTables
@@ -24,11 +24,14 @@ TOKEN_LIMIT = 1024
 Cut = Callable[[TextBlock], tuple[np.ndarray, np.ndarray]]
 
 
-def distinct_pretokens(source: DataFrame, cut: Cut) -> DataFrame:
-    """(word, n, text): hash, occurrences and text of every distinct pre-token that ``cut`` finds."""
+def distinct_pretokens(source: DataFrame, cut: Cut, at_once: int = 10_000) -> DataFrame:
+    """(word, n, text): hash, occurrences and text of every distinct pre-token that ``cut`` finds.
+
+    A task gathers those of ``at_once`` documents before it hands them on.
+    """
 
     def distinct(batches: Batches) -> Batches:
-        for rows in batches:
+        for rows in in_slices(batches, at_once):
             data, hashes, places = [], [np.zeros(0, np.uint64)], [np.zeros((0, 4), np.int64)]
             for i, block in enumerate(text_blocks(rows.column("text"))):
                 starts, ends = cut(block)
