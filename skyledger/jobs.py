@@ -29,7 +29,7 @@ from skyledger.plans import catalog, job, workspace
 from skyledger.plans.current import create_table
 from skyledger.plans.store import ReportStore
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
-from skyledger.sources.tables import Sources, load_sources
+from skyledger.sources.tables import Sources, load_sources, read_table, table_path
 from skyledger.streaming import searches as stream
 
 AsOf = str | _dt.date | None
@@ -532,4 +532,5 @@ def route_demand_forecast(spark: SparkSession, folder: str, as_of: AsOf = DEFAUL
 
 def fare_outlier_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Leg fares flagged when far from their route, cabin and lead-time group."""
-    return fares.fare_outliers(_intl(spark, folder), _intl_searches(spark, folder))
+    cabins = read_table(spark, table_path(folder, "air_leg_cabin"), "air_leg_cabin")
+    return fares.fare_outliers(_intl(spark, folder), _intl_searches(spark, folder), cabins)

@@ -1,9 +1,10 @@
 """Fare outliers: leg prices far from what their route, cabin and booking lead time usually cost.
 
-The cabin of a purchase is not on the leg; it is taken from the buyer's own
-searches of the same route on or before the purchase day (``cabin=`` in the
-search parameters), the most frequent one winning, ties to the later code;
-it is ``?`` when no such search exists (as is the lead band of a leg whose times are unknown). Searches meet the legs only as daily
+The cabin of a leg is the one ticketed for its order and leg number; of several, the
+later code. A leg without a ticketed cabin takes it from the buyer's own searches of the
+same route on or before the purchase day (``cabin=`` in the search parameters), the most
+frequent one winning, ties to the later code; it is ``?`` when no such search exists either
+(as is the lead band of a leg whose times are unknown). Searches meet the legs only as daily
 counts per (device, route, day, cabin), joined on distinct purchase keys with
 the day inequality, as in search-to-purchase matching.
 
@@ -77,9 +78,16 @@ def purchase_cabins(legs: DataFrame, intl_searches: DataFrame) -> DataFrame:
     return per_cabin.groupBy("user_id", "dep_code", "arr_code", "cdate").agg(best.getField("cabin").alias("cabin"))
 
 
+def ticketed_cabins(leg_cabins: DataFrame) -> DataFrame:
+    """One ``ticketed`` cabin per (order_id, tripsequency): the later code in code-point order."""
+    known = leg_cabins.where("order_id IS NOT NULL AND tripsequency IS NOT NULL AND cabin IS NOT NULL")
+    return known.groupBy("order_id", "tripsequency").agg(F.max("cabin").alias("ticketed"))
+
+
 def fare_outliers(
     intl: DataFrame,
     intl_searches: DataFrame,
+    leg_cabins: DataFrame | None = None,
     threshold: float = 3.5,
     route_weight: float = 5.0,
     accuracy: int = 10_000,
@@ -87,7 +95,8 @@ def fare_outliers(
     """Every priced leg with its group, the group's median and MAD, robust z-score and outlier flag.
 
     Median and MAD of a group are blended with those of its whole route, which count as
-    ``route_weight`` further fares, so that fares of small groups are judged too.
+    ``route_weight`` further fares, so that fares of small groups are judged too. Without
+    ``leg_cabins`` (order_id, tripsequency, cabin) all cabins come from searches.
     """
     legs = intl.where(F.col("price").isNotNull() & F.col("dep_code").isNotNull() & F.col("arr_code").isNotNull()).select(
         "order_id",
@@ -103,9 +112,12 @@ def fare_outliers(
         ).alias("lead_band"),
     )
     cabins = purchase_cabins(intl, intl_searches)
-    priced = legs.join(cabins, ["user_id", "dep_code", "arr_code", "cdate"], "left").withColumn(
-        "cabin", F.coalesce("cabin", F.lit(UNKNOWN_CABIN))
-    )
+    priced = legs.join(cabins, ["user_id", "dep_code", "arr_code", "cdate"], "left")
+    if leg_cabins is None:
+        priced = priced.withColumn("ticketed", F.lit(None).cast("string"))
+    else:
+        priced = priced.join(ticketed_cabins(leg_cabins), ["order_id", "tripsequency"], "left")
+    priced = priced.withColumn("cabin", F.coalesce("ticketed", "cabin", F.lit(UNKNOWN_CABIN)))
     group = ["dep_code", "arr_code", "cabin", "lead_band"]
     route = ["dep_code", "arr_code"]
     share = F.col("group_legs") / (F.col("group_legs") + F.lit(route_weight))

@@ -2,6 +2,7 @@
 
 from skyledger.sources.schemas import (
     AIRPORT_SCHEMA,
+    LEG_CABIN_SCHEMA,
     LEG_SCHEMA,
     ORDER_SCHEMA,
     REPORT_KV_SCHEMA,
@@ -12,6 +13,7 @@ from skyledger.sources.tables import Sources, load_sources, read_table, scan_sou
 
 __all__ = [
     "AIRPORT_SCHEMA",
+    "LEG_CABIN_SCHEMA",
     "LEG_SCHEMA",
     "ORDER_SCHEMA",
     "REPORT_KV_SCHEMA",

@@ -38,6 +38,14 @@ LEG_SCHEMA = T.StructType(
     ]
 )
 
+LEG_CABIN_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("tripsequency", T.IntegerType()),
+        T.StructField("cabin", T.StringType()),
+    ]
+)
+
 SEARCH_SCHEMA = T.StructType(
     [
         T.StructField("phoneid", T.StringType()),
@@ -68,6 +76,7 @@ REPORT_KV_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "air_order": ORDER_SCHEMA,
     "air_order_leg": LEG_SCHEMA,
+    "air_leg_cabin": LEG_CABIN_SCHEMA,
     "flight_search_log": SEARCH_SCHEMA,
     "airport_info": AIRPORT_SCHEMA,
     "report_kv": REPORT_KV_SCHEMA,

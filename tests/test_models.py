@@ -112,6 +112,17 @@ def test_fare_outliers_brute_force(spark):
         assert r.is_outlier == (0.6745 * abs(p - med) / mad > 3.5)
     assert out[6].is_outlier and not out[0].is_outlier
 
+    # Made-up tickets: a repeated row, two cabins on one leg, another leg's cabin and missing values.
+    tickets = [(0, 1, "F"), (0, 1, "F"), (1, 1, "C"), (1, 1, "F"), (2, 2, "F"), (3, 1, None), (4, None, "F")]
+    cabins = spark.createDataFrame(tickets, "order_id bigint, tripsequency int, cabin string")
+    got = fares.fare_outliers(intl, searches, cabins).collect()
+    assert sorted((r.order_id, r.cabin) for r in got) == [(0, "F"), (1, "F"), *((i, "Y") for i in range(2, 7))]
+
+
+def test_most_fares_have_their_ticketed_cabin(spark, sf0001):
+    cabins = [r.cabin for r in jobs.fare_outlier_detection(spark, sf0001).select("cabin").collect()]
+    assert cabins.count("?") < 0.05 * len(cabins)
+
 
 def test_fares_of_small_groups_are_judged(spark):
     # Made-up legs: one route, many fares booked early and a single wild one booked late.
