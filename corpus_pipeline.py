@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.documents import load_documents
 from skyledger.llm.exact_dedup import without_copies
-from skyledger.llm.packing import byte_lengths, packed_sequences
+from skyledger.llm.packing import packed_sequences, token_lengths
+from skyledger.llm.pretokens import tokenizer_file
 from skyledger.llm.quality_rules import good_documents, load_labels
 from skyledger.llm.repeated_passages import without_repeated_passages
 from skyledger.llm.simhash_dedup import without_near_copies
@@ -39,8 +40,8 @@ def passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences, each a list of byte ranges of the remaining documents."""
-    return packed_sequences(byte_lengths(docs))
+    """Training sequences, each a list of token ranges of the remaining documents."""
+    return packed_sequences(token_lengths(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
+Lengths count tokens, and a piece is a range of its document's tokens, the end token last.
 Documents longer than the longest sequence are cut into full sequences and a rest. Pieces
 are dealt at random to shards of bounded size, and every shard is packed by itself: longest
 piece first, each into the open sequence it fills best. A new sequence gets the length that
@@ -17,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import NO_ID, load_documents, texts
+from skyledger.llm.documents import load_documents, shown_id
+from skyledger.llm.pretokens import tokenizer_file
+from skyledger.llm.token_counts import count_tokens
 
 SEQUENCE_LENGTHS = (1024, 2048, 4096, 8192)
 SHARD_PIECES = 20_000
@@ -110,11 +113,11 @@ def packed_sequences(
     return pieces.select(shard, "*").groupBy("shard").applyInArrow(sequences_of, SEQUENCES)
 
 
-def byte_lengths(docs: DataFrame) -> DataFrame:
-    """(doc_id, length): UTF-8 bytes and one end mark, as byte-level models read a document."""
-    return texts(docs).select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.octet_length("text") + 1).alias("length"))
+def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, length): the tokens of every row's text and one end token."""
+    return count_tokens(docs, tokenizer).select(shown_id("doc_id"), (F.col("n_tokens") + 1).alias("length"))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's documents packed into sequences of bytes."""
-    return packed_sequences(byte_lengths(load_documents(spark, folder)))
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The folder's documents packed into sequences of tokens."""
+    return packed_sequences(token_lengths(load_documents(spark, folder), tokenizer or tokenizer_file("byte_bpe_50k.json")))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from skyledger.llm.pretokens import tokenizer_file
 
 
 def test_every_stage_keeps_columns_and_removes_its_own(spark, sf0001):
@@ -13,4 +16,5 @@ def test_every_stage_keeps_columns_and_removes_its_own(spark, sf0001):
         assert docs.columns == columns
         assert 0.5 * before < docs.count() <= before
     packed = corpus_pipeline.run(spark, sf0001).agg({"used": "sum"}).first()[0]
-    assert packed == sum(len(r.text.encode()) + 1 for r in docs.collect())
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert packed == sum(len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in docs.collect())

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from skyledger.llm import packing
-from tests.llm.samples import documents
+from skyledger.llm.pretokens import tokenizer_file
+from tests.llm.samples import documents, save
+
+TOKENIZER = tokenizer_file("byte_bpe_50k.json")
+
+
+def length(text: str | None) -> int:
+    return len(Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids) + 1
 
 
 @settings(max_examples=200, deadline=None)
@@ -26,8 +34,9 @@ def test_new_sequences_take_the_length_that_fills_best():
 
 def test_documents_are_covered_without_overlap(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    lengths = {r.doc_id: r.length for r in packing.byte_lengths(docs).collect()}
-    sequences = packing.packed_sequences(packing.byte_lengths(docs), shard_pieces=300).collect()
+    counted = packing.token_lengths(docs, TOKENIZER).cache()
+    lengths = {r.doc_id: r.length for r in counted.collect()}
+    sequences = packing.packed_sequences(counted, shard_pieces=300).collect()
     pieces = sorted((p.doc_id, p.start, p.length) for s in sequences for p in s.pieces)
     ends = dict.fromkeys(lengths, 0)
     for doc_id, start, length in pieces:
@@ -37,8 +46,19 @@ def test_documents_are_covered_without_overlap(spark, sf001):
     assert sum(s.used for s in sequences) > 0.97 * sum(s.capacity for s in sequences)
 
 
+def test_sequences_hold_tokens(spark, tmp_path):
+    """A text of more bytes than the longest sequence has units stays whole if its tokens fit."""
+    rows = [(1, "the house " * 2000), (2, "1 x " * 7500)]
+    sequences = packing.packed_documents(spark, save(documents(spark, rows), tmp_path)).collect()
+    pieces = sorted((p.doc_id, p.start, p.length) for s in sequences for p in s.pieces)
+    assert len(rows[0][1]) > 8192 > length(rows[0][1])
+    assert pieces[0] == (1, 0, length(rows[0][1]))
+    assert len(pieces) > 2 and sum(n for i, _, n in pieces if i == 2) == length(rows[1][1]) > 8192
+
+
 def test_odd_tables(spark):
-    assert packing.packed_sequences(packing.byte_lengths(documents(spark, []))).count() == 0
+    assert packing.packed_sequences(packing.token_lengths(documents(spark, []), TOKENIZER)).count() == 0
     rows = [(None, "abc"), (1, None), (1, None), (2, "x" * 30000)]
-    sequences = packing.packed_sequences(packing.byte_lengths(documents(spark, rows))).collect()
-    assert sum(s.used for s in sequences) == 4 + 1 + 1 + 30001
+    sequences = packing.packed_sequences(packing.token_lengths(documents(spark, rows), TOKENIZER)).collect()
+    assert sum(s.used for s in sequences) == sum(length(text) for _, text in rows)
+    assert None in {p.doc_id for s in sequences for p in s.pieces}
