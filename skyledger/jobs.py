@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import DEFAULT_AS_OF, as_date
 from skyledger.operators import approximate as approx
 from skyledger.operators import attribution, buyers, demand, fares
+from skyledger.operators.airports import repaired_airports
+from skyledger.operators.fare_index import fare_price_index as price_index
 from skyledger.operators import itineraries as it
 from skyledger.operators import network, quality, recommendations
 from skyledger.operators import reports as rp
 from skyledger.operators import searches as se
+from skyledger.operators import trips
 from skyledger.operators.pseudonyms import with_pseudonyms
-from skyledger.plans import catalog, job, workspace
+from skyledger.plans import catalog, job, payloads, workspace
 from skyledger.plans.current import create_table
 from skyledger.plans.store import ReportStore
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
@@ -251,6 +254,30 @@ def route_demand_funnel(spark: SparkSession, folder: str, as_of: AsOf = DEFAULT_
     return se.route_demand_funnel(searches, routes, se.pre_purchase_searches(routes, searches))
 
 
+def searches_during_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose buyer searched for flights while on the trip."""
+    return trips.searches_during_trips(order_itineraries(spark, folder), _sources(spark, folder).searches)
+
+
+def rolling_route_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per route over the last 28 days and the 28 before, for every day with searches."""
+    return se.rolling_route_demand(_intl_searches(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """International orders and revenue by month, trip type and departure airport, with every subtotal."""
+    return rp.sales_cube(_intl(spark, folder))
+
+
+def _cabins(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, table_path(folder, "air_leg_cabin"), "air_leg_cabin")
+
+
+def fare_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price level of international fares per month, whatever routes and cabins sold."""
+    return price_index(_intl(spark, folder), _cabins(spark, folder))
+
+
 # Payloads, publishing and the report run --------------------------------------
 
 
@@ -316,9 +343,37 @@ def report_backfill(
     return job.read_backfill(spark, out).where(F.col("as_of").between(as_date(first), as_date(last)))
 
 
+def report_payload_figures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The stored report payloads, old and new style, as one typed row per figure.
+
+    Figures go to ``<output>/figures``, and payloads that can't be read, with their key, to
+    ``<output>/broken``. Without ``output``, the files last as long as the session.
+    """
+    out = output or _run_folder(spark, "payload-figures")
+    parsed = payloads.parsed_payloads(load_sources(spark, folder, with_store=True).report_kv)
+    parsed.where("items IS NULL").select("keyv", "payload").write.parquet(f"{out}/broken")
+    figures = payloads.payload_figures(parsed)
+    figures.write.parquet(f"{out}/figures")
+    return spark.read.schema(figures.schema).parquet(f"{out}/figures")
+
+
 # Source checks ----------------------------------------------------------------
 
 
+def airport_lookup_repair(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The airport lookup with one row and, where known, one city per code; also written as a new lookup table.
+
+    The table, with the columns of ``airport_info``, is ``<output>/airport_info.parquet``.
+    Without ``output``, it lasts as long as the session.
+    """
+    s = _sources(spark, folder)
+    out = output or _run_folder(spark, "airport-lookup")
+    with workspace.ScratchTables(spark) as scratch:
+        repaired = scratch.keep(repaired_airports(s.airports, s.legs), "repaired-airports")
+    repaired.select("airportcode", "cityname").write.parquet(table_path(out, "airport_info"))
+    return repaired
+
+
 def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-column profile of the four report sources."""
     s = _sources(spark, folder)
@@ -354,6 +409,13 @@ def approx_search_conversion(spark: SparkSession, folder: str, as_of: AsOf = DEF
     return approx.approx_search_conversion(_intl_searches(spark, folder), _buyers(spark, folder, as_of))
 
 
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated devices shared by each two searched destinations."""
+    with workspace.ScratchTables(spark) as scratch:
+        sketches = scratch.save(approx.audience_sketches(_intl_searches(spark, folder)), "audiences")
+        return scratch.keep(approx.audience_overlap(sketches), "audience-overlap")
+
+
 def lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate lead-time percentiles per trip type."""
     return approx.lead_time_quantiles(_intl(spark, folder))
@@ -532,5 +594,4 @@ def route_demand_forecast(spark: SparkSession, folder: str, as_of: AsOf = DEFAUL
 
 def fare_outlier_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Leg fares flagged when far from their route, cabin and lead-time group."""
-    cabins = read_table(spark, table_path(folder, "air_leg_cabin"), "air_leg_cabin")
-    return fares.fare_outliers(_intl(spark, folder), _intl_searches(spark, folder), cabins)
+    return fares.fare_outliers(_intl(spark, folder), _intl_searches(spark, folder), _cabins(spark, folder))

@@ -18,6 +18,11 @@ from skyledger.functions.timetext import days_between
 DISTINCT_RSD = 0.01
 # HLL sketch size (log2 of registers) for the searcher/buyer split: about 0.4% error, 32 KB.
 SKETCH_LG_K = 16
+# Theta sketch size (log2 of entries) per destination: an intersection is off by less than 0.8% of
+# the union on average, 32 KB.
+AUDIENCE_LG_K = 12
+# Most bytes of sketches that go to every task.
+AUDIENCE_BROADCAST = 256 << 20
 # Groups in which the sketches of all tasks are merged first.
 SKETCH_GROUPS = 256
 # Rank accuracy of percentile summaries: rank error at most n / accuracy.
@@ -179,3 +184,32 @@ def stratified_sample(
     edge_taken = edge.withColumn("__r", rank).where(F.col("__r") <= F.col("__take"))
     out = [F.col(f"`{c}`") for c in cols]
     return below.select(*out).unionByName(edge_taken.select(*out))
+
+
+def audience_sketches(intl_searches: DataFrame, lg_k: int = AUDIENCE_LG_K) -> DataFrame:
+    """(arrcity, devices): a theta sketch of the devices that searched each destination."""
+    seen = intl_searches.where(F.col("phoneid").isNotNull() & F.col("arrcity").isNotNull())
+    return seen.groupBy("arrcity").agg(F.theta_sketch_agg("phoneid", lg_k).alias("devices"))
+
+
+def audience_overlap(sketches: DataFrame) -> DataFrame:
+    """Estimated devices shared by every two destinations of written :func:`audience_sketches`.
+
+    The log is read once for the sketches, whose number is that of destinations. The estimate is
+    off by less than 0.8% of the devices that searched either destination (standard error), and exact
+    while a sketch isn't full.
+    """
+    size = sketches.agg(F.sum(F.octet_length("devices"))).first()[0] or 0
+    side = F.broadcast(sketches) if size <= AUDIENCE_BROADCAST else sketches
+    names = sketches.agg(F.sort_array(F.collect_list("arrcity")).alias("names"))
+    pairs = names.select("names", F.explode("names").alias("arrcity_a")).select(
+        "arrcity_a", F.explode(F.filter("names", lambda b: b > F.col("arrcity_a"))).alias("arrcity_b")
+    )
+    first = side.select(F.col("arrcity").alias("arrcity_a"), F.col("devices").alias("a"))
+    second = side.select(F.col("arrcity").alias("arrcity_b"), F.col("devices").alias("b"))
+    return (
+        pairs.repartition("arrcity_a", "arrcity_b")
+        .join(first, "arrcity_a")
+        .join(second, "arrcity_b")
+        .select("arrcity_a", "arrcity_b", F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared_devices"))
+    )

@@ -115,3 +115,16 @@ def read_parsed_legs(spark, output: str) -> DataFrame:
     """Clean and quarantined legs read back together, clean rows with a NULL reason."""
     clean = spark.read.parquet(f"{output}/legs").withColumn("reason", F.lit(None).cast("string"))
     return clean.unionByName(spark.read.parquet(f"{output}/quarantine"))
+
+
+def table_differences(expected: DataFrame, staged: DataFrame) -> DataFrame:
+    """Distinct rows that two tables of the same columns don't hold equally often, with both counts.
+
+    NULLs equal each other. All copies of a row are counted before they are shuffled.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = expected.select("*", one.alias("expected_copies"), none.alias("staged_copies")).unionAll(
+        staged.select(*expected.columns, none.alias("expected_copies"), one.alias("staged_copies"))
+    )
+    copies = both.groupBy(*expected.columns).agg(*[F.sum(c).alias(c) for c in ("expected_copies", "staged_copies")])
+    return copies.where("expected_copies != staged_copies")

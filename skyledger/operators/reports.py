@@ -295,3 +295,23 @@ def layover_histogram(layovers: DataFrame) -> DataFrame:
         ]
     )
 
+
+def sales_cube(intl: DataFrame) -> DataFrame:
+    """Orders and revenue per month, trip type and departure airport, with every subtotal.
+
+    A dimension that is summed over is NULL and has its flag set; a NULL without the flag is
+    the group of rows that lack the value. Repeated rows of ``intl`` count once. Revenue is
+    summed per order first, so only one row per order and group meets the eight groupings.
+    """
+    dimensions = {"month": "all_months", "triptype": "all_triptypes", "dep_code": "all_airports"}
+    per_order = (
+        intl.distinct()
+        .groupBy(F.date_format("dt", "yyyy-MM").alias("month"), "triptype", "dep_code", "order_id")
+        .agg(F.sum("price").alias("price"))
+    )
+    cube = per_order.cube(*dimensions).agg(
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in dimensions.items()],
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast("decimal(22,2)").alias("revenue"),
+    )
+    return cube.select(*dimensions, *dimensions.values(), "orders", "revenue")

@@ -225,3 +225,22 @@ def route_demand_funnel(intl_searches: DataFrame, routes: DataFrame, matches: Da
             for c in ("searches", "devices", "sold_rows", "matched_orders")
         ],
     )
+
+
+def rolling_route_demand(intl_searches: DataFrame, days: int = 28) -> DataFrame:
+    """Per route and day with searches: that day's, those of the last ``days`` days and of as many before.
+
+    Days are calendar days, so days without searches count as none. The windows run over one
+    row per route and day, never over the log itself.
+    """
+    daily = (
+        intl_searches.where(F.col("depcity").isNotNull() & F.col("arrcity").isNotNull())
+        .groupBy("depcity", "arrcity", "dt")
+        .agg(F.count(F.lit(1)).alias("searches"))
+    )
+    by_day = Window.partitionBy("depcity", "arrcity").orderBy(F.unix_date("dt"))
+    return daily.select(
+        "*",
+        F.sum("searches").over(by_day.rangeBetween(1 - days, 0)).alias(f"last_{days}_days"),
+        F.coalesce(F.sum("searches").over(by_day.rangeBetween(1 - 2 * days, -days)), F.lit(0)).alias(f"previous_{days}_days"),
+    )

@@ -500,3 +500,53 @@ pairs AS (
 SELECT phoneid, row_number() OVER (PARTITION BY phoneid ORDER BY score DESC, arrcity) AS rank, arrcity, score
 FROM scores WHERE score > 0 QUALIFY rank <= 5
 """
+
+SALES_CUBE_SQL = (
+    _BASE
+    + """
+, rows AS (SELECT DISTINCT * FROM intl)
+SELECT strftime(dt, '%Y-%m') AS month, triptype, dep_code,
+       grouping(strftime(dt, '%Y-%m')) = 1 AS all_months, grouping(triptype) = 1 AS all_triptypes,
+       grouping(dep_code) = 1 AS all_airports, count(DISTINCT order_id) AS orders, sum(price) AS revenue
+FROM rows GROUP BY CUBE (strftime(dt, '%Y-%m'), triptype, dep_code)
+"""
+)
+
+ROLLING_ROUTE_DEMAND_SQL = """
+WITH d AS (
+  SELECT depcity, arrcity, dt, count(*) AS n FROM flight_search_log
+  WHERE interroute = 'false' AND depcity IS NOT NULL AND arrcity IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT x.depcity, x.arrcity, x.dt, x.n, sum(y.n) FILTER (y.dt > x.dt - 28) AS last_28_days,
+       coalesce(sum(y.n) FILTER (y.dt <= x.dt - 28), 0) AS previous_28_days
+FROM d x JOIN d y ON x.depcity = y.depcity AND x.arrcity = y.arrcity AND y.dt BETWEEN x.dt - 55 AND x.dt
+GROUP BY ALL
+"""
+
+SEARCHES_DURING_TRIPS_SQL = (
+    _BASE
+    + """
+, trips AS (
+  SELECT order_id, max(user_id) AS user_id, min(dep_time) AS first_dep_time, max(arr_time) AS last_arr_time
+  FROM intl GROUP BY order_id
+)
+SELECT order_id, user_id, count(*) AS searches, min(search_time) AS first_search, max(search_time) AS last_search
+FROM trips JOIN flight_search_log ON phoneid = user_id AND search_time BETWEEN first_dep_time AND last_arr_time
+GROUP BY order_id, user_id
+"""
+)
+
+AIRPORT_LOOKUP_REPAIR_SQL = """
+WITH ends AS (
+  SELECT dep_code AS code, nullif(trim(dep_city_name), '') AS name FROM air_order_leg
+  UNION ALL SELECT arr_code, nullif(trim(arr_city_name), '') FROM air_order_leg
+), counted AS (SELECT code, name, count(*) AS n FROM ends WHERE name IS NOT NULL GROUP BY code, name),
+recorded AS (SELECT code, name FROM counted QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, name DESC) = 1),
+listed AS (
+  SELECT airportcode AS code, count(DISTINCT nullif(trim(cityname), '')) AS names, min(nullif(trim(cityname), '')) AS name
+  FROM airport_info GROUP BY airportcode
+), codes AS (SELECT code FROM ends UNION SELECT code FROM listed)
+SELECT c.code, CASE WHEN names = 1 THEN l.name ELSE coalesce(r.name, l.name) END AS cityname,
+       CASE WHEN names = 1 THEN 'lookup' WHEN r.name IS NOT NULL THEN 'legs' WHEN l.name IS NOT NULL THEN 'lookup' END AS source
+FROM codes c LEFT JOIN recorded r ON r.code = c.code LEFT JOIN listed l ON l.code = c.code WHERE c.code IS NOT NULL
+"""
