@@ -46,20 +46,21 @@ def searches_during_trips(itineraries: DataFrame, searches: DataFrame) -> DataFr
     Both ends are included. Trip times are whole seconds, search times may be finer. Orders
     without a buyer or a trip time, or whose trip ends before it starts, have no searches.
     """
-    second = F.date_trunc("second", "search_time").cast("timestamp_ntz")
-    totals = [F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")]
-    seconds = (
-        searches.where(F.col("phoneid").isNotNull() & F.col("search_time").isNotNull())
-        .groupBy("phoneid", second.alias("second"), (second == F.col("search_time")).alias("on_second"))
+    time = F.col("search_time")
+    second = F.date_trunc("second", time).cast("timestamp_ntz")
+    hour = _hour_number(time)
+
+    def cell(kind: str, bucket: Column, *exact: Column) -> Column:
+        second, on_second = exact or (F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("boolean"))
+        return F.struct(F.lit(kind).alias("kind"), bucket.alias("bucket"), second.alias("second"), on_second.alias("on_second"))
+
+    cells = F.array(cell("day", F.floor(hour / 24).cast("int")), cell("hour", hour), cell("second", hour, second, second == time))
+    counts = (
+        searches.where(F.col("phoneid").isNotNull() & time.isNotNull())
+        .select("phoneid", "search_time", F.inline(cells))
+        .groupBy("phoneid", "kind", "bucket", "second", "on_second")
         .agg(F.count(F.lit(1)).alias("n"), F.min("search_time").alias("first"), F.max("search_time").alias("last"))
-        .withColumn("bucket", _hour_number(F.col("second")))
     )
-    hours = seconds.groupBy("phoneid", "bucket").agg(*totals)
-    days = hours.groupBy("phoneid", F.floor(F.col("bucket") / 24).cast("int").alias("bucket")).agg(*totals)
-    columns = ["phoneid", "kind", "bucket", "second", "on_second", "n", "first", "last"]
-    counts = seconds.withColumn("kind", F.lit("second")).select(*columns)
-    for kind, table in (("hour", hours), ("day", days)):
-        counts = counts.unionByName(table.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
 
     start, end = F.col("first_dep_time"), F.col("last_arr_time")
     trips = itineraries.where(F.col("user_id").isNotNull() & (start <= end)).select(
