@@ -33,6 +33,7 @@ from skyledger.plans.current import create_table
 from skyledger.plans.store import ReportStore
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
 from skyledger.sources.tables import Sources, load_sources, read_table, table_path
+from skyledger.streaming import purchases as sold
 from skyledger.streaming import searches as stream
 
 AsOf = str | _dt.date | None
@@ -518,10 +519,8 @@ def stream_search_conversion(spark: SparkSession, folder: str, as_of: AsOf = DEF
 def stream_hourly_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """International searches per hour and destination, late rows included."""
     searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
-    return spark.table(
-        _run_to_table(
-            spark, "hourly_searches", stream.HOURLY_COUNTS, lambda t, c: stream.hourly_search_counts(searches, t, c)
-        )
+    return stream.read_hourly_counts(
+        spark, _run_to_folder(spark, "stream-hourly-searches", lambda t, c: stream.hourly_search_counts(searches, t, c))
     )
 
 
@@ -535,6 +534,25 @@ def stream_leg_staging(spark: SparkSession, folder: str) -> DataFrame:
     return stream.read_staged_legs(spark, table)
 
 
+def stream_abandoned_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that searched a route and then neither searched nor bought it for a day."""
+    searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
+    run = _run_folder(spark, "stream-abandoned-routes")
+    with workspace.ScratchTables(spark) as scratch:
+        purchases = scratch.save(sold.purchase_days(it.routes_of(_intl(spark, folder))), "purchases")
+        sold.abandoned_routes(searches, purchases, run, f"{run}/checkpoint").awaitTermination()
+    return sold.read_abandoned_routes(spark, run)
+
+
+def stream_purchases_after_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches of the thirty days before each purchase, from the streams of searches and legs."""
+    searches = stream.read_stream(spark, folder, "flight_search_log", SEARCH_SCHEMA)
+    legs = stream.read_stream(spark, folder, "air_order_leg", LEG_SCHEMA)
+    run = _run_folder(spark, "stream-purchases-after-search")
+    sold.purchases_after_search(searches, legs, _sources(spark, folder).orders, run, f"{run}/checkpoint").awaitTermination()
+    return sold.read_purchases_after_search(spark, run)
+
+
 # Sales, recommendations and exports ------------------------------------------------
 
 

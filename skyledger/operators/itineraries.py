@@ -166,15 +166,19 @@ def order_routes(intl: DataFrame, as_of: str | _dt.date | None = None) -> DataFr
     greatest user and creation time. Every row of other orders is kept as it
     is, repeats and per-passenger rows included.
     """
-    recent = recent_rows(intl, as_of)
-    cp = connecting_passengers(recent)
+    return routes_of(recent_rows(intl, as_of))
+
+
+def routes_of(intl: DataFrame) -> DataFrame:
+    """The routes of :func:`order_routes` for all given legs, whatever their date."""
+    cp = connecting_passengers(intl)
     conn_ids = cp.select("order_id").distinct()
-    other = recent.join(conn_ids, "order_id", "left_anti").select(
+    other = intl.join(conn_ids, "order_id", "left_anti").select(
         "order_id", "user_id", "dep_code", "arr_code", "create_time"
     )
     last_legs = cp.select("order_id", "max_seq").distinct()
     ends = (
-        recent.join(last_legs, "order_id")
+        intl.join(last_legs, "order_id")
         .groupBy("order_id")
         .agg(
             F.max("user_id").alias("user_id"),

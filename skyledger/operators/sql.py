@@ -550,3 +550,34 @@ SELECT c.code, CASE WHEN names = 1 THEN l.name ELSE coalesce(r.name, l.name) END
        CASE WHEN names = 1 THEN 'lookup' WHEN r.name IS NOT NULL THEN 'legs' WHEN l.name IS NOT NULL THEN 'lookup' END AS source
 FROM codes c LEFT JOIN recorded r ON r.code = c.code LEFT JOIN listed l ON l.code = c.code WHERE c.code IS NOT NULL
 """
+
+# The same tables with the routes of all orders, whatever their date.
+_ALL_DATES = _BASE.replace(" WHERE dt >= DATE '2017-05-15'", "")
+
+ABANDONED_ROUTES_SQL = (
+    _ALL_DATES
+    + """
+, times AS (
+  SELECT DISTINCT phoneid, depcity, arrcity, search_time FROM s
+  WHERE phoneid IS NOT NULL AND depcity IS NOT NULL AND arrcity IS NOT NULL
+),
+followed AS (
+  SELECT *, lead(search_time) OVER (PARTITION BY phoneid, depcity, arrcity ORDER BY search_time) AS next FROM times
+)
+SELECT phoneid, depcity, arrcity, search_time AS last_search FROM followed f
+WHERE (next IS NULL OR next > search_time + INTERVAL 24 HOUR)
+  AND search_time + INTERVAL 24 HOUR <= (SELECT max(search_time) FROM flight_search_log)
+  AND NOT EXISTS (
+    SELECT 1 FROM routes r WHERE r.user_id = f.phoneid AND r.dep_code = f.depcity AND r.arr_code = f.arrcity
+      AND r.create_time BETWEEN f.search_time AND f.search_time + INTERVAL 24 HOUR)
+"""
+)
+
+PURCHASES_AFTER_SEARCH_SQL = (
+    _ALL_DATES
+    + """
+SELECT DISTINCT r.order_id, s.phoneid, s.depcity, s.arrcity, s.search_time, r.create_time AS purchase_time
+FROM routes r JOIN s ON s.phoneid = r.user_id AND s.depcity = r.dep_code AND s.arrcity = r.arr_code
+ AND s.search_time BETWEEN r.create_time - INTERVAL 30 DAY AND r.create_time
+"""
+)

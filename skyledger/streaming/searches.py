@@ -4,9 +4,10 @@ Sources are Parquet folders read as append-only streams. Every query keeps
 its progress and state in a checkpoint location, so a restart after a stop
 resumes from the last committed micro-batch without losing or repeating rows.
 
-Keyed results are kept in catalog tables that hold one current row per key. Each
+Small keyed results are kept in catalog tables that hold one current row per key. Each
 micro-batch merges its changes into the table and swaps the result in as a whole, so
-these tables are for results that stay small however long the log grows. The folder
+these tables are for results that stay small however long the log grows; what grows
+with the days is kept by day (:mod:`skyledger.streaming.stores`). The folder
 name of a table's rows tells the batch they include: a batch replayed after a failure
 changes nothing twice. A table belongs to one checkpoint location; start both anew
 together.
@@ -25,8 +26,9 @@ from skyledger.operators import itineraries as it
 from skyledger.operators.reports import search_conversion_from_counts
 from skyledger.operators.searches import international_searches
 from skyledger.plans.current import create_table, replace_rows, table_location
-from skyledger.plans.workspace import delete_owned, is_folder
+from skyledger.plans.workspace import ScratchTables, delete_owned, is_folder
 from skyledger.sources.schemas import LEG_SCHEMA, SEARCH_SCHEMA
+from skyledger.streaming.stores import DayStore, days_of
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
@@ -185,25 +187,31 @@ def read_search_conversion(spark: SparkSession, table: str) -> DataFrame:
 HOURLY_COUNTS = "window_start timestamp_ntz, arrcity string, searches bigint"
 
 
-def hourly_search_counts(searches: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Maintain a table of international searches per (hour of search_time, arrcity).
+def hourly_search_counts(searches: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Maintain international searches per (hour of search_time, arrcity) in a :class:`DayStore` of ``HOURLY_COUNTS``.
 
-    No watermark is set, so an hour's count stays open for rows that arrive
-    days later; state holds one counter per (hour, destination).
+    An hour stays open for rows that arrive days later. A batch writes only the days anew
+    of which it holds searches, so its work doesn't grow with the history.
     """
-    create_table(searches.sparkSession, table, HOURLY_COUNTS)
-    hourly = (
-        international_searches(searches)
-        .groupBy(F.window("search_time", "1 hour").alias("w"), "arrcity")
-        .agg(F.count(F.lit(1)).alias("searches"))
-        .select(F.col("w.start").alias("window_start"), "arrcity", "searches")
-    )
+    store = DayStore(searches.sparkSession, folder, HOURLY_COUNTS)
+    key = ["window_start", "arrcity", "day"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "search_time").cast("timestamp_ntz").alias("window_start")
+        rows = international_searches(batch).where(F.col("search_time").isNotNull())
+        counts = rows.groupBy(hour, "arrcity", F.to_date("search_time").alias("day")).agg(F.count(F.lit(1)).alias("searches"))
+        with ScratchTables(searches.sparkSession) as scratch:
+            found = scratch.save(counts, "found")
+            if days := days_of(found):
+                both = store.read(batch_id, days).unionByName(found)
+                store.replace(both.groupBy(*key).agg(F.sum("searches").alias("searches")), days, batch_id)
+
+    return _start(searches, "append", checkpoint, once, batch_writer=write)
 
-    def merge(current: DataFrame, changed: DataFrame) -> DataFrame:
-        # Counters only rise, so the greater count is the newer one.
-        return current.unionByName(changed).groupBy("window_start", "arrcity").agg(F.max("searches").alias("searches"))
 
-    return _start(hourly, "update", checkpoint, once, batch_writer=_merging(searches.sparkSession, table, merge))
+def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The present counts of :func:`hourly_search_counts`."""
+    return DayStore(spark, folder, HOURLY_COUNTS).read().drop("day")
 
 
 def stage_legs(

@@ -57,6 +57,8 @@ CASES = [
     (jobs.channel_sales_attribution, sql.CHANNEL_SALES_SQL, False),
     (jobs.destination_recommendations, sql.DESTINATION_RECOMMENDATIONS_SQL, False),
     (jobs.stream_leg_staging, sql.INTERNATIONAL_LEGS_SQL, False),
+    (jobs.stream_abandoned_routes, sql.ABANDONED_ROUTES_SQL, False),
+    (jobs.stream_purchases_after_search, sql.PURCHASES_AFTER_SEARCH_SQL, False),
     (jobs.sales_cube, sql.SALES_CUBE_SQL, False),
     (jobs.rolling_route_demand, sql.ROLLING_ROUTE_DEMAND_SQL, False),
     (jobs.searches_during_trips, sql.SEARCHES_DURING_TRIPS_SQL, False),

@@ -77,14 +77,15 @@ def test_replayed_batch_counts_once(spark, table):
     assert_same_rows(rows_of(spark.table(table)), [(city, 2 * n, devices) for city, n, devices in before])
 
 
-def test_hourly_counts_resume(spark, table):
-    whole, _ = _run_in_two_parts(spark, lambda searches, c: st.hourly_search_counts(searches, table, c))
+def test_hourly_counts_resume(spark, tmp_path):
+    folder = str(tmp_path / "hourly")
+    whole, _ = _run_in_two_parts(spark, lambda searches, c: st.hourly_search_counts(searches, folder, c))
     expected = rows_of(
         international_searches(whole)
         .groupBy(F.date_trunc("hour", "search_time").alias("w"), "arrcity")
         .agg(F.count(F.lit(1)))
     )
-    assert_same_rows(rows_of(spark.table(table)), expected)
+    assert_same_rows(rows_of(st.read_hourly_counts(spark, folder)), expected)
 
 
 def test_conversion_resumes(spark, table):
