@@ -567,7 +567,9 @@ def channel_sales_attribution(spark: SparkSession, folder: str, as_of: AsOf = DE
 
 def destination_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five destinations that each searching device may like next."""
-    return recommendations.destination_recommendations(_intl_searches(spark, folder))
+    with workspace.ScratchTables(spark) as scratch:
+        devices = scratch.save(recommendations.searched_destinations(_intl_searches(spark, folder)), "searched-destinations")
+        return scratch.keep(recommendations.recommended_destinations(devices), "recommendations")
 
 
 def analyst_export(spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Cheaper, approximate variants for very large inputs, and stratified sampling.
 
 Approximate distinct counts use HyperLogLog++ (``approx_count_distinct``) or
-mergeable HLL sketches (``hll_sketch_agg``): each task builds a fixed-size
-sketch and only sketches are shuffled, so no device id crosses the network.
+mergeable HLL and theta sketches (``hll_sketch_agg``, ``theta_sketch_agg``): each task builds
+sketches of fixed size, and those are shuffled.
 Quantiles use Spark's mergeable percentile summaries (``percentile_approx``).
 """
 
@@ -51,13 +51,15 @@ def approx_search_conversion(intl_searches: DataFrame, buyers: DataFrame, lg_k:
 
     Each side is counted by itself, never as a difference of larger estimates, so its error
     doesn't depend on the other's size. Sketches are merged in two steps: first in
-    ``SKETCH_GROUPS`` groups of input partitions, then those. The NULL device, if present,
+    ``SKETCH_GROUPS`` groups of input partitions, then those. Each task reduces its searches to
+    distinct devices before they meet the buyers. The NULL device, if present,
     counts as one more non-buyer.
     """
     recent = buyers.select(F.col("user_id").alias("phoneid")).distinct().withColumn("bought", F.lit(True))
     device, bought = F.col("phoneid"), F.col("bought").isNotNull()
     partial = (
         intl_searches.select("phoneid")
+        .distinct()
         .join(recent, "phoneid", "left")
         .withColumn("part", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("part")

@@ -4,9 +4,8 @@ The forecast is a seasonal average: for each airport pair and weekday, the
 mean daily count over the whole history up to the report date (days without
 activity count as zero), in which a week counts half as much as one
 ``half_life_weeks`` later. Every future day of the horizon takes its
-weekday's mean. Daily counts come from partial aggregations, and the future
-days meet the weekday profile through an equi-join on the weekday, so the
-output holds exactly pairs x horizon rows.
+weekday's mean. Daily counts are written once, and each airport pair's seven means are
+laid out over the future days in place, so the output holds exactly pairs x horizon rows.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import as_date
+from skyledger.plans.workspace import ScratchTables
 
 
 def daily_route_counts(intl_searches: DataFrame, routes: DataFrame) -> DataFrame:
@@ -44,27 +44,25 @@ def route_demand_forecast(
 ) -> DataFrame:
     """Forecast rows ``(dep_code, arr_code, forecast_date, searches, sold_rows)`` for the days after ``as_of``."""
     end = as_date(as_of)
-    daily = daily_route_counts(intl_searches, routes).where(F.col("day") <= F.lit(end))
-    first = daily.agg(F.min("day")).first()[0] or end
     fade = 0.5 ** (1 / half_life_weeks)
-    total = sum(fade**week for week in range((end - first).days // 7 + 1))
-    weight = F.pow(F.lit(fade), F.floor(F.datediff(F.lit(end), F.col("day")) / 7)) / F.lit(total)
-    profile = (
-        daily.groupBy("dep_code", "arr_code", F.dayofweek("day").alias("weekday"))
-        .agg(F.sum(F.col("searches") * weight).alias("searches"), F.sum(F.col("sold_rows") * weight).alias("sold_rows"))
-    )
-    # Every pair gets all seven weekdays, zero where it had no activity that weekday.
-    pairs = (
-        daily.select("dep_code", "arr_code")
-        .distinct()
-        .select("dep_code", "arr_code", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
-    )
-    full_profile = pairs.join(profile, ["dep_code", "arr_code", "weekday"], "left").fillna(
-        0.0, ["searches", "sold_rows"]
-    )
-    days = spark.createDataFrame(
-        [(end + _dt.timedelta(days=i),) for i in range(1, horizon_days + 1)], "forecast_date date"
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    return full_profile.join(days, "weekday").select(
-        "dep_code", "arr_code", "forecast_date", "searches", "sold_rows"
-    )
+    with ScratchTables(spark) as scratch:
+        daily = scratch.save(daily_route_counts(intl_searches, routes).where(F.col("day") <= F.lit(end)), "daily")
+        first = daily.agg(F.min("day")).first()[0] or end
+        total = sum(fade**week for week in range((end - first).days // 7 + 1))
+        weight = F.pow(F.lit(fade), F.floor(F.datediff(F.lit(end), F.col("day")) / 7)) / F.lit(total)
+        # Each of the coming days takes the mean of its weekday, zero where the pair had no activity on it.
+        day = lambda ahead: F.date_add(F.lit(end), ahead)
+        means = daily.groupBy("dep_code", "arr_code").agg(
+            *[
+                F.sum(F.when(F.dayofweek("day") == F.dayofweek(day(i)), F.col(count) * weight).otherwise(0.0)).alias(f"{count}_{i}")
+                for count in ("searches", "sold_rows")
+                for i in range(1, 8)
+            ]
+        )
+        coming = F.array(
+            *[
+                F.struct(day(i).alias("forecast_date"), *[F.col(f"{c}_{(i - 1) % 7 + 1}").alias(c) for c in ("searches", "sold_rows")])
+                for i in range(1, horizon_days + 1)
+            ]
+        )
+        return scratch.keep(means.select("dep_code", "arr_code", F.inline(coming)), "demand-forecast")

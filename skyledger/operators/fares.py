@@ -11,8 +11,7 @@ the day inequality, as in search-to-purchase matching.
 Per (route, cabin, lead band) group the median and the median absolute
 deviation (MAD) come from mergeable percentile summaries. A fare is an
 outlier when its robust z-score ``0.6745 * |price - median| / MAD`` exceeds
-``threshold`` in a group of at least ``min_group`` fares; a group whose MAD is
-0 flags fares that differ from the median at all.
+``threshold``; a group whose MAD is 0 flags fares that differ from the median at all.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.histograms import bucket_label
 from skyledger.functions.timetext import days_between
+from skyledger.plans.workspace import ScratchTables
 
 # Booking lead bands in days, lower edges closed.
 LEAD_BANDS = [
@@ -129,23 +129,26 @@ def fare_outliers(
         blend = F.col("wide") + share * (F.col("own") - F.col("wide"))
         return rows.drop("group_legs").join(own.join(wide, route).select(*group, "group_legs", blend.alias(name)), group)
 
-    with_median = with_blend(priced, F.col("price").cast("double"), "median_price")
-    scored = with_blend(with_median, F.abs(F.col("price").cast("double") - F.col("median_price")), "mad")
     dev = F.abs(F.col("price").cast("double") - F.col("median_price"))
     z = F.when(F.col("mad") > 0, F.lit(0.6745) * dev / F.col("mad"))
     outlier = F.when(F.col("mad") > 0, z > threshold).otherwise(dev > 0)
-    return scored.select(
-        "order_id",
-        "passenger_uid",
-        "tripsequency",
-        "dep_code",
-        "arr_code",
-        "cabin",
-        "lead_band",
-        "price",
-        "median_price",
-        "mad",
-        z.alias("robust_z"),
-        "group_legs",
-        F.coalesce(outlier, F.lit(False)).alias("is_outlier"),
-    )
+    with ScratchTables(intl.sparkSession) as scratch:
+        # Both steps read the fares several times.
+        with_median = scratch.save(with_blend(scratch.save(priced, "priced"), F.col("price").cast("double"), "median_price"), "medians")
+        scored = with_blend(with_median, dev, "mad")
+        outliers = scored.select(
+            "order_id",
+            "passenger_uid",
+            "tripsequency",
+            "dep_code",
+            "arr_code",
+            "cabin",
+            "lead_band",
+            "price",
+            "median_price",
+            "mad",
+            z.alias("robust_z"),
+            "group_legs",
+            F.coalesce(outlier, F.lit(False)).alias("is_outlier"),
+        )
+        return scratch.keep(outliers, "fare-outliers")
