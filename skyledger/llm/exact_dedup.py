@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import NO_ID, load_documents, shown_id, texts
+from skyledger.llm.documents import (
+    NO_ID,
+    each_row_by_itself,
+    load_documents,
+    shown_id,
+    texts,
+    with_given_ids,
+    with_own_ids,
+)
 from skyledger.plans.workspace import ScratchTables
 
 # Characters of normalised text that the second step hashes.
@@ -35,8 +43,7 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size) of every document whose text occurs more than once.
 
     ``keep_id`` is the document that stays: the one with the most characters in its
-    original text, then the smallest id. Rows repeating a ``doc_id`` with an equal text
-    count in ``group_size`` and give one result row. An empty table gives no rows.
+    original text, then the smallest id. Ids have to be unique. An empty table gives no rows.
     """
     spark, source = docs.sparkSession, texts(docs)
     with ScratchTables(spark) as scratch:
@@ -76,10 +83,10 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the folder: its group of equal texts, which member stays, and the text's digest."""
-    docs = load_documents(spark, folder)
-    groups = repeated_texts(docs).dropDuplicates(["doc_id"])
+    docs, names = with_own_ids(load_documents(spark, folder))
+    groups = repeated_texts(docs)
     keep_id = F.coalesce("keep_id", "doc_id")
-    return (
+    result = (
         texts(docs)
         .select("doc_id", text_digest(F.col("text")).alias("text_sha256"))
         .join(groups, "doc_id", "left")
@@ -91,11 +98,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
             "text_sha256",
         )
     )
+    return with_given_ids(result, names, "doc_id", "keep_id")
 
 
+@each_row_by_itself
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, and without repeats of a whole (doc_id, text)."""
-    groups = repeated_texts(docs)
-    copies = groups.where("doc_id != keep_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    """``docs`` with one document of each group of equal texts.
+
+    Further rows of an id rank behind all other documents of equal length.
+    """
+    copies = repeated_texts(docs).where("doc_id != keep_id").select(F.col("doc_id").alias("copy_id"))
     own_id = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
-    return docs.join(copies, own_id == copies["copy_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.join(copies, own_id == copies["copy_id"], "left_anti")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import load_documents, shown_id, texts
+from skyledger.llm.documents import load_documents, shown_id, texts, with_given_ids, with_own_ids
 from skyledger.plans.workspace import ScratchTables
 
 SPACES = b" \t\n\r\x0b\x0c"
@@ -104,7 +104,7 @@ def repeated_line_bitmaps(docs: DataFrame) -> DataFrame:
     case. A key of at least ten characters found in several documents stays in the one
     with the smallest id only. Bit i (highest bit first) of the zlib-compressed bitmap is 1
     if line i stays; lines beyond its end stay, and so do all lines of documents without a
-    row. Rows repeating a ``doc_id`` are the same document. An empty table gives no rows.
+    row. Ids have to be unique. An empty table gives no rows.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -155,8 +155,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the folder: its lines, how many repeat earlier documents, and the digest of the rest."""
-    docs = load_documents(spark, folder)
+    docs, names = with_own_ids(load_documents(spark, folder))
     # The bitmaps grow with the corpus, so they are never broadcast, not even where they would still fit.
     marked = texts(docs).join(repeated_line_bitmaps(docs).hint("merge"), "doc_id", "left")
     out = marked.mapInArrow(_digests, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
-    return out.select(shown_id("doc_id"), "n_lines", "n_dropped", "kept_sha256")
+    return with_given_ids(out.select(shown_id("doc_id"), "n_lines", "n_dropped", "kept_sha256"), names, "doc_id")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import NO_ID, load_documents, shown_id, texts
+from skyledger.llm.documents import NO_ID, each_row_by_itself, load_documents, shown_id, texts
 from skyledger.llm.text_blocks import SPACE, TextBlock, span_hashes, text_blocks
 
 MIN_WORDS = 50
@@ -235,8 +235,12 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(shown_id("doc_id"), *COUNTS, "base_failed", "kept", "probability")
 
 
+@each_row_by_itself
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules and the classifier trained on ``labels``."""
+    """The rows of ``docs`` that pass the rules and the classifier trained on ``labels``.
+
+    Of rows that share an id, one has the id's label; each is judged by its own text.
+    """
     rejected = (
         assess_quality(docs, train_quality_model(docs, labels)).where("NOT kept").select(F.col("doc_id").alias("bad_id")).distinct()
     )

@@ -28,7 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import NO_ID, load_documents, shown_id, texts
+from skyledger.llm.documents import (
+    NO_ID,
+    each_row_by_itself,
+    load_documents,
+    shown_id,
+    texts,
+    with_given_ids,
+    with_own_ids,
+)
 from skyledger.llm.text_blocks import TextBlock, span_hashes, text_blocks
 from skyledger.plans.workspace import ScratchTables
 
@@ -189,8 +197,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists start and end of each maximal run of removed bytes in turn, as offsets
     into the UTF-8 text. Matches never cross documents; every occurrence is removed, the
-    first included. Texts under ``WINDOW`` bytes, empty and null texts lose nothing. Rows
-    that repeat a ``doc_id`` are texts of their own, whose spans come under that one id.
+    first included. Texts under ``WINDOW`` bytes, empty and null texts lose nothing. Ids have
+    to be unique.
     """
     with ScratchTables(docs.sparkSession) as scratch:
         source = texts(docs)
@@ -263,12 +271,13 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the folder: its size, what repeated passages take from it, and the digest of the rest."""
-    docs = load_documents(spark, folder)
+    docs, names = with_own_ids(load_documents(spark, folder))
     marked = texts(docs).join(repeated_spans(docs), "doc_id", "left")
     out = marked.mapInArrow(_digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return out.select(shown_id("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return with_given_ids(out.select(shown_id("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256"), names, "doc_id")
 
 
+@each_row_by_itself
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted anew.
 
@@ -284,5 +293,5 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         )
 
     joined = docs.join(spans, F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == spans["spans_id"], "left")
-    cut = joined.select(*(kept("text", "spans").alias("text") if c == "text" else docs[c] for c in docs.columns))
+    cut = joined.select(*(kept(docs["text"], spans["spans"]).alias("text") if c == "text" else docs[c] for c in docs.columns))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut

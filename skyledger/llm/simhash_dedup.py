@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
-from skyledger.llm.documents import NO_ID, load_documents, shown_id, texts
+from skyledger.llm.documents import NO_ID, each_row_by_itself, load_documents, shown_id, texts
 from skyledger.plans.workspace import ScratchTables
 
 BITS = 64
@@ -275,7 +275,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@each_row_by_itself
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group of near-duplicates."""
+    """``docs`` with the document of the smallest id of each group of near-duplicates.
+
+    Further rows of an id rank behind all other documents.
+    """
     copies = near_duplicate_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == copies["copy_id"], "left_anti")

@@ -53,7 +53,7 @@ def test_copies_odd_tables(spark):
     assert repeated_texts(documents(spark, [])).count() == 0
     rows = [(None, "a b"), (None, "ab"), (2, "ab"), (2, "ab"), (3, None), (4, "")]
     kept = without_copies(documents(spark, rows)).collect()
-    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept) == [(False, 3, None), (True, 0, "a b"), (True, 0, "ab")]
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept) == [(False, 3, None), (True, 0, "a b")]
     assert "label" in kept[0]
 
 

@@ -46,5 +46,5 @@ def test_odd_tables(spark):
     labels = spark.createDataFrame([(1, 1, 0), (None, 0, 0), (2, None, None)], "doc_id long, quality int, toxic int")
     rows = [(None, "w%d " * 3), (1, " ".join(map(str, range(60)))), (1, None), (2, ""), (3, " ".join(map(str, range(200000))))]
     assert quality.train_quality_model(documents(spark, rows), labels) is None
-    assert {r.doc_id for r in quality.good_documents(documents(spark, rows[:2] + rows[4:]), labels).collect()} == {1, 3}
+    assert {r.doc_id for r in quality.good_documents(documents(spark, rows), labels).collect()} == {1, 3}
     assert quality.good_documents(documents(spark, []), labels).count() == 0
