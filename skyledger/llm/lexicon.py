@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words whose values every task holds.
+# Words whose values every task holds, about.
 FREQUENT_WORDS = 1 << 19
+# Words are ranked by frequency in steps of 4 %; within a step, their hashes decide.
+STEPS_PER_DOUBLING = 16
 
 
 def hash_counts(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -23,11 +25,27 @@ def hash_counts(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
 
 
+def most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows of ``words``, those of greatest ``n``.
+
+    Only the number of words per step of frequency is gathered, a few hundred rows for any
+    corpus; the words themselves are then filtered where they are, not sorted.
+    """
+    step = F.floor(F.log2("n") * STEPS_PER_DOUBLING)
+    left = limit
+    for edge, size in sorted(words.groupBy(step).count().collect(), reverse=True):
+        if size > left:
+            share = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(left / size * (1 << 30))
+            return words.where((step > edge) | ((step == edge) & share))
+        left -= size
+    return words
+
+
 class Frequent:
-    """Columns of the most frequent words, looked up by hash."""
+    """Columns of the most frequent words of a written table, looked up by hash."""
 
     def __init__(self, words: DataFrame, columns: list[str], limit: int = FREQUENT_WORDS):
-        rows = words.orderBy(F.desc("n"), "word").limit(limit).select("word", *columns).toArrow()
+        rows = most_frequent(words, limit).select("word", *columns).toArrow()
         keys = rows.column("word").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         # One more entry stands for every absent word.

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm import lexicon, token_counts, token_files
 from skyledger.llm.documents import load_documents
+from skyledger.llm.lexicon import most_frequent
 from skyledger.llm.pretokens import tokenizer_file
 from tests.llm.samples import documents, invented, save
 
@@ -62,3 +64,11 @@ def test_odd_tables(spark, tmp_path):
     odd = save(documents(spark, [(None, "a b"), (1, "c"), (1, "c"), (2, None)]), tmp_path / "odd")
     assert sorted(r.n_tokens for r in token_counts.counted_documents(spark, odd).collect()) == [0, 1, 1, 2]
     assert sorted((r.start, r.n_tokens) for r in token_files.encoded_documents(spark, odd).collect()) == [(0, 3), (3, 2), (5, 2), (7, 1)]
+
+
+def test_most_frequent_words_without_sorting(spark):
+    words = spark.range(20_000).select(F.col("id").alias("word"), (1 + F.pmod("id", F.lit(100)) ** 2).cast("long").alias("n"))
+    chosen = most_frequent(words, 2_500).collect()
+    assert 2_300 < len(chosen) < 2_700 and {r.n for r in chosen if r.n > 8_000} == {1 + i * i for i in range(90, 100)}
+    assert sum(r.n > 8_000 for r in chosen) == 2_000 and min(r.n for r in chosen) > 7_000
+    assert most_frequent(words, 30_000).count() == 20_000 and most_frequent(words.limit(0), 5).count() == 0
