@@ -19,10 +19,10 @@ from tests.test_streaming import _replay_last_batch
 
 @pytest.fixture(scope="module")
 def sources(spark):
-    """A week of searches, and the legs sold in it."""
+    """Twelve days of searches, and the legs sold in it."""
     s = load_sources(spark, os.path.join(data_root(), "sf0.01"))
-    late = F.col("search_time").between("2017-10-28", "2017-11-04")
-    return s.orders, s.legs.where("create_time BETWEEN '2017-10-28' AND '2017-11-05'").cache(), s.searches.where(late).cache()
+    late = F.col("search_time").between("2017-10-24", "2017-11-04")
+    return s.orders, s.legs.where("create_time BETWEEN '2017-10-24' AND '2017-11-05'").cache(), s.searches.where(late).cache()
 
 
 def _deal(table, key, n):
