@@ -1,16 +1,15 @@
 """A class-based language model that scores how usual a text is.
 
-Frequent words belong to classes found by exchange clustering: every sweep moves words to
-the class under which their neighbours are likeliest. A word's probability is that of its
-class after the previous word's class times its own within the class. Words outside the
-clustered vocabulary belong to fixed classes by length, in which every word of the corpus
-counts, however rare.
+Every word that repeats in the training texts belongs to a class found by exchange: it moves
+to the class under which its neighbours are likeliest. The most frequent words move first, in
+several sweeps, because they are most of every word's neighbours; then each other word
+finds its class beside them, however many there are. Words seen once or never belong to
+classes by length. A word's probability is that of its class after the previous word's
+class times its own within the class.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +20,11 @@ from skyledger.llm.lexicon import Batches, Frequent, batch, hash_counts, with_ro
 from skyledger.llm.text_blocks import LOWER, TextBlock, span_hashes, text_blocks
 from skyledger.plans.workspace import ScratchTables
 
-# Most frequent words that are clustered, and classes for them.
-VOCABULARY = 8192
+# About how many words move in the first sweeps; the driver holds their neighbours' classes.
+FIRST_MOVERS = 8192
 CLASSES = 64
 SWEEPS = 6
-# Other words by length in bytes, up to this many classes; class 0 is the end of a text.
+# Words seen once or never by length in bytes, up to this many classes; class 0 is the end of a text.
 LENGTH_CLASSES = 12
 FIRST_CLASS = 1 + LENGTH_CLASSES
 ALL_CLASSES = FIRST_CLASS + CLASSES
@@ -60,23 +59,34 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(_word_rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs(batches: Batches) -> Batches:
+def _sequence(block: TextBlock, document: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A zero, then the ids of each text's words and a zero for its end."""
+    return np.insert(ids, np.append(0, np.cumsum(np.bincount(document, minlength=block.n))), 0)
+
+
+def _pairs(first: Frequent, entry: np.ndarray):
     """Neighbouring entries (word, other, side, n), seen from either one; side 0: ``other`` stands before."""
-    for rows in batches:
-        codes = [np.zeros(0, np.int64)]
-        for ids in rows.column("ids"):
-            own = np.frombuffer(ids.as_buffer(), np.uint16).astype(np.int64)
-            codes.append(np.append(0, own[:-1]) << 16 | own)
-        pairs, n = np.unique(np.concatenate(codes), return_counts=True)
-        before, after = pairs >> 16, pairs & 0xFFFF
-        yield batch(
-            {
-                "word": np.append(after, before).astype(np.int32),
-                "other": np.append(before, after).astype(np.int32),
-                "side": np.repeat(np.array([0, 1], np.int32), len(pairs)),
-                "n": np.append(n, n).astype(np.int64),
-            }
-        )
+
+    def counted(batches: Batches) -> Batches:
+        for rows in batches:
+            codes = [np.zeros(0, np.int64)]
+            for block in text_blocks(rows.column("text")):
+                hashes, length, document = _words(block)
+                place, found = first.find(_keyed(hashes, length))
+                ids = _sequence(block, document, np.where(found, entry[place], length))
+                codes.append(ids[:-1] << 16 | ids[1:])
+            pairs, n = np.unique(np.concatenate(codes), return_counts=True)
+            before, after = pairs >> 16, pairs & 0xFFFF
+            yield batch(
+                {
+                    "word": np.append(after, before).astype(np.int32),
+                    "other": np.append(before, after).astype(np.int32),
+                    "side": np.repeat(np.array([0, 1], np.int32), len(pairs)),
+                    "n": np.append(n, n).astype(np.int64),
+                }
+            )
+
+    return counted
 
 
 def _neighbour_classes(classes: np.ndarray):
@@ -92,10 +102,15 @@ def _neighbour_classes(classes: np.ndarray):
     return summed
 
 
+def _likely_neighbours(after: np.ndarray) -> list[np.ndarray]:
+    """Log probability, for each learned class, of every class before and after it."""
+    return [np.log((x + 0.1) / (x + 0.1).sum(axis=1, keepdims=True))[FIRST_CLASS:] for x in (after.T, after)]
+
+
 def cluster(pairs: DataFrame, entries: int, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray]:
     """Class of each of ``entries`` vocabulary entries, and the transitions between classes.
 
-    The driver holds neighbour classes per clustered word: ``VOCABULARY`` times the number of
+    The driver holds neighbour classes per entry: about ``FIRST_MOVERS`` times the number of
     classes, whatever the size of the corpus. Half of the words may move in a sweep, so that
     two words that attract each other don't swap places for ever.
     """
@@ -112,34 +127,126 @@ def cluster(pairs: DataFrame, entries: int, sweeps: int = SWEEPS) -> tuple[np.nd
         after = member @ around[:, 1]  # by class, the classes that follow
         if sweep == sweeps:
             return classes, after
-        before = member @ around[:, 0]
-        likely = [np.log((x + 0.1) / (x + 0.1).sum(axis=1, keepdims=True))[FIRST_CLASS:] for x in (before, after)]
+        likely = _likely_neighbours(after)
         fit = around[:, 0] @ likely[0].T + around[:, 1] @ likely[1].T
         moving = clustered[clustered % 2 == sweep % 2]
         classes[moving] = FIRST_CLASS + np.argmax(fit[moving], axis=1)
     raise AssertionError("unreachable")
 
 
-@dataclass
-class ClassModel:
-    """log10 probabilities: class after class, and vocabulary entry within its class."""
+def _contexts(first: Frequent, class_of: np.ndarray):
+    """(word, context) of each occurrence of a word that hasn't moved yet; the context holds the classes around it."""
+
+    def around(batches: Batches) -> Batches:
+        for rows in batches:
+            for block in text_blocks(rows.column("text")):
+                hashes, length, document = _words(block)
+                keys = _keyed(hashes, length)
+                place, found = first.find(keys)
+                classes = _sequence(block, document, np.where(found, class_of[place], length))
+                others = np.flatnonzero(~found)
+                at = others + document[others] + 1
+                context = classes[at - 1] * ALL_CLASSES + classes[at + 1]
+                yield batch({"word": keys[others].view(np.int64), "context": context.astype(np.int16)})
+
+    return around
+
 
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
+def _chosen_classes(after: np.ndarray):
+    """(word, n, class) of sorted rows of (word, context): the class under which a word's contexts are likeliest.
 
-    def score(self, ids: np.ndarray) -> float:
-        own = self.classes[ids]
-        return float(self.transitions[np.append(0, own[:-1]), own].sum() + self.emissions[ids].sum())
+    Only sums are held, so a word may have any number of contexts. They are sums of whole numbers, which
+    don't depend on the order of rows: a task that runs again chooses the same classes.
+    """
+    likely = [np.rint(x.T * 65536).astype(np.int64) for x in _likely_neighbours(after)]
+    fit = (likely[0][:, None] + likely[1][None]).reshape(-1, CLASSES)
 
+    def result(word: np.ndarray, n: np.ndarray, fits: np.ndarray) -> pa.RecordBatch:
+        learned = FIRST_CLASS + np.argmax(fits, axis=1)
+        return batch({"word": word, "n": n, "class": np.where(n > 1, learned, word & 15).astype(np.int32)})
 
-def _model(classes: np.ndarray, after: np.ndarray, counts: np.ndarray) -> ClassModel:
+    def chosen(batches: Batches) -> Batches:
+        word, n, fits = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, CLASSES), np.int64)
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            own = rows.column("word").to_numpy()
+            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            sizes = np.diff(np.append(starts, len(own)))
+            sums = np.add.reduceat(fit[rows.column("context").to_numpy()], starts)
+            if len(word) and word[0] == own[0]:
+                sizes[0] += n[0]
+                sums[0] += fits[0]
+            elif len(word):
+                yield result(word, n, fits)
+            yield result(own[starts[:-1]], sizes[:-1], sums[:-1])
+            # The last word may go on in the next batch.
+            word, n, fits = own[starts[-1:]], sizes[-1:], sums[-1:]
+        yield result(word, n, fits)
+
+    return chosen
+
+
+def learn_classes(training: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """(word, n, class) of every distinct word of the ``text`` column, written to ``scratch``.
+
+    Words that aren't among the first movers meet in tasks by word. Each of them is rarer than
+    every first mover, so none makes up more than a small share of the texts.
+    """
+    spark = training.sparkSession
+    words = scratch.save(word_counts(training), "words")
+    first = Frequent(words.where("n > 1"), ["n"], FIRST_MOVERS)
+    n = first.columns["n"][:-1]
+    order = np.lexsort((first.keys[:-1], -n))
+    entry = np.zeros(len(first.keys), np.int64)
+    entry[order] = FIRST_CLASS + np.arange(len(order))
+    pairs = scratch.save(
+        training.select("text")
+        .mapInArrow(_pairs(first, entry), "word int, other int, side int, n long")
+        .groupBy("word", "other", "side").agg(F.sum("n").alias("n")),
+        "pairs",
+    )
+    classes, after = cluster(pairs, FIRST_CLASS + len(order))
+    class_of = classes[entry]
+    others = (
+        training.select("text")
+        .mapInArrow(_contexts(first, class_of), "word long, context short")
+        .repartition("word").sortWithinPartitions("word")
+        .mapInArrow(_chosen_classes(after), "word long, n long, class int")
+    )
+    moved = pa.table({"word": first.keys[:-1].view(np.int64), "n": n.astype(np.int64), "class": class_of[:-1].astype(np.int32)})
+    return scratch.save(others.union(spark.createDataFrame(moved)), "classes")
+
+
+def _transitions(after: np.ndarray) -> np.ndarray:
+    """log10 probability of each class (column) after each class (row)."""
     share = (after.sum(axis=0) + 0.5) / (after.sum() + 0.5 * ALL_CLASSES)
-    transitions = np.log10((after + PRIOR * share) / (after.sum(axis=1, keepdims=True) + PRIOR))
-    totals = np.bincount(classes, counts, minlength=ALL_CLASSES)
-    emissions = np.log10(np.maximum(counts, 1) / np.maximum(totals[classes], 1))
-    emissions[:FIRST_CLASS] = 0  # words of a length class bring their own
-    return ClassModel(classes, transitions, emissions)
+    return np.log10((after + PRIOR * share) / (after.sum(axis=1, keepdims=True) + PRIOR))
+
+
+def _follow_ups(batches: Batches) -> Batches:
+    """(cell, n): how often each class follows each other one."""
+    total = np.zeros(ALL_CLASSES**2, np.int64)
+    for rows in batches:
+        for ids in rows.column("classes"):
+            own = np.frombuffer(ids.as_buffer(), np.uint8).astype(np.int64)
+            total += np.bincount(np.append(0, own[:-1]) * ALL_CLASSES + own, minlength=len(total))
+    cells = np.flatnonzero(total)
+    yield batch({"cell": cells, "n": total[cells]})
+
+
+def _completed(batches: Batches) -> Batches:
+    """Put the classes that a join found into their places."""
+    for rows in batches:
+        sequences = []
+        for ids, late in zip(rows.column("classes"), rows.column("late")):
+            own = np.frombuffer(ids.as_buffer(), np.uint8)
+            if late.is_valid:
+                own, found = own.copy(), late.values.to_numpy()
+                own[found >> 8] = found & 255
+            sequences.append(own.tobytes())
+        names = [c for c in rows.schema.names if c not in ("classes", "late")]
+        yield batch({c: rows.column(c) for c in names} | {"classes": pa.array(sequences, pa.binary())})
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -154,31 +261,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     source = with_row(texts(docs)).withColumn("held_out", held_out(shown_id("doc_id")))
     source = source.withColumn("held_out", F.coalesce("held_out", F.lit(False)))
     with ScratchTables(spark) as scratch:
-        words = scratch.save(word_counts(source.where("NOT held_out")), "words")
+        words = learn_classes(source.where("NOT held_out"), scratch)
         ends = source.where("NOT held_out").count()
-        # One row per length class, of all words and then without those of the vocabulary.
-        length = F.col("word").bitwiseAND(F.lit(15)).alias("length")
-        lengths = words.groupBy(length).agg(F.sum("n"), F.count(F.lit(1))).collect()
-        frequent = Frequent(words, ["n"])
-        known = frequent.columns["n"][:-1]
-        vocabulary = np.lexsort((frequent.keys[:-1], -known))[:VOCABULARY]
-        entry = np.zeros(len(frequent.keys), np.uint16)
-        entry[vocabulary] = FIRST_CLASS + np.arange(len(vocabulary))
-        rare_n, rare_words = np.zeros(16), np.zeros(16)
-        for at, n, distinct in lengths:
-            rare_n[at], rare_words[at] = n, distinct
-        in_vocabulary = (frequent.keys[vocabulary] & np.uint64(15)).astype(int)
-        rare_n -= np.bincount(in_vocabulary, known[vocabulary], minlength=16)
-        rare_words -= np.bincount(in_vocabulary, minlength=16)
-        train_tokens = int(sum(n for _, n, _ in lengths)) + ends
-        distinct_tokens = sum(d for _, _, d in lengths) + (ends > 0)
-        base_total = train_tokens + 0.5 * (distinct_tokens + 1)
-        rare_total = rare_n + 0.5 * (rare_words + 1)
-        shared = spark.sparkContext.broadcast((frequent, entry, rare_total))
+        # One row per class.
+        sizes = words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect()
+        train_tokens = sum(n for _, n, _ in sizes) + ends
+        base_total = train_tokens + 0.5 * (sum(distinct for _, _, distinct in sizes) + (ends > 0) + 1)
+        # Classes by length keep some room for words never seen.
+        room = np.where(np.arange(ALL_CLASSES) < FIRST_CLASS, 0.5, 0.0)
+        totals = room.copy()
+        for at, n, distinct in sizes:
+            totals[at] += n + room[at] * distinct
+        shared = spark.sparkContext.broadcast(Frequent(words, ["n", "class"]))
 
         def encoded(batches: Batches) -> Batches:
             """A row per document with what is known here, and one per word outside the table of frequent ones."""
-            table, entries, totals = shared.value
+            table = shared.value
             for rows in batches:
                 row, doc_id = (rows.column(c).to_numpy() for c in ("row", "doc_id"))
                 out = rows.column("held_out").to_numpy(zero_copy_only=False)
@@ -186,85 +284,79 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     hashes, length, document = _words(block)
                     keys = _keyed(hashes, length)
                     place, found = table.find(keys)
-                    n, ids = table.columns["n"][place], entries[place]
-                    outside = ids == 0
-                    ids = np.where(outside, length, ids).astype(np.uint16)
+                    n, classes = table.columns["n"][place], table.columns["class"][place]
                     per_text = np.bincount(document, minlength=block.n)
                     base = np.where(found, np.log10((n + 0.5) / base_total), 0.0)
-                    rare = np.where(found & outside, np.log10((n + 0.5) / totals[length]), 0.0)
-                    bounds = np.concatenate([[0], np.cumsum(per_text + 1)]) * 2
-                    column = pa.Array.from_buffers(
-                        pa.binary(), block.n,
-                        [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.insert(ids, np.cumsum(per_text), 0))],
-                    )
+                    within = np.log10(np.where(found, n + room[classes], 1.0) / np.where(found, totals[classes], 1.0))
+                    sequence = _sequence(block, document, classes)[1:].astype(np.uint8)
+                    bounds = np.append(0, np.cumsum(per_text + 1)).astype(np.int32)
+                    column = pa.Array.from_buffers(pa.binary(), block.n, [None, pa.py_buffer(bounds), pa.py_buffer(sequence)])
                     own, rest = slice(block.first, block.first + block.n), np.flatnonzero(~found)
                     nothing = np.zeros(len(rest))
-                    sums = [np.bincount(document, x, minlength=block.n) for x in (found, base, rare)]
+                    sums = [np.bincount(document, x, minlength=block.n) for x in (found, base, within)]
+                    # Where in its text each word stands that isn't found here.
+                    at = rest - (np.cumsum(per_text) - per_text)[document[rest]]
                     yield batch(
                         {
                             "row": np.append(row[own], row[block.first + document[rest]]),
+                            "word": pa.concat_arrays([pa.nulls(block.n, pa.int64()), pa.array(keys[rest].view(np.int64))]),
+                            "at": np.append(np.zeros(block.n, np.int64), at),
                             "doc_id": np.append(doc_id[own], np.zeros(len(rest), np.int64)),
                             "held_out": np.append(out[own], nothing.astype(bool)),
-                            "word": pa.concat_arrays([pa.nulls(block.n, pa.int64()), pa.array(keys[rest].view(np.int64))]),
                             "n_tokens": np.append(per_text + 1, nothing.astype(np.int64)),
                             "n_known": np.append(sums[0], nothing).astype(np.int64),
                             "base": np.append(sums[1], nothing),
-                            "rare": np.append(sums[2], nothing),
-                            "ids": pa.concat_arrays([column, pa.nulls(len(rest), pa.binary())]),
+                            "within": np.append(sums[2], nothing),
+                            "classes": pa.concat_arrays([column, pa.nulls(len(rest), pa.binary())]),
                         }
                     )
 
-        parts = scratch.save(
-            source.mapInArrow(
-                encoded,
-                "row long, doc_id long, held_out boolean, word long, n_tokens long, n_known long, base double, rare double, ids binary",
-            ),
-            "parts",
-        )
-        documents = parts.where("word IS NULL")
-        pairs = scratch.save(
-            documents.where("NOT held_out").select("ids")
-            .mapInArrow(_pairs, "word int, other int, side int, n long")
-            .groupBy("word", "other", "side").agg(F.sum("n").alias("n")),
-            "pairs",
-        )
-        classes, after = cluster(pairs, FIRST_CLASS + len(vocabulary))
-        counts = np.append(np.zeros(FIRST_CLASS), known[vocabulary])
-        model = spark.sparkContext.broadcast(_model(classes, after, counts))
-
-        def scored(batches: Batches) -> Batches:
-            for rows in batches:
-                scores = [model.value.score(np.frombuffer(ids.as_buffer(), np.uint16)) for ids in rows.column("ids")]
-                kept = {c: rows.column(c) for c in ("row", "doc_id", "held_out", "n_tokens", "n_known", "base", "rare")}
-                yield batch(kept | {"classes": np.array(scores, np.float64)})
-
+        figures = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, within double"
+        parts = scratch.save(source.mapInArrow(encoded, f"row long, word long, at long, {figures}, classes binary"), "parts")
         n = F.coalesce("n", F.lit(0))
-        totals = F.lit(rare_total.tolist())
+        own_class = F.coalesce("class", F.col("word").bitwiseAND(F.lit(15)).cast("int"))
+        by_class = [F.get(F.lit(x.tolist()), own_class) for x in (room, totals)]
         others = (
-            parts.where("word IS NOT NULL").select("row", "word").join(words, "word", "left")
+            parts.where("word IS NOT NULL").select("row", "at", "word").join(words, "word", "left")
             .groupBy("row")
             .agg(
                 F.count("n").alias("more_known"),
                 F.sum(F.log10((n + 0.5) / F.lit(base_total))).alias("more_base"),
-                F.sum(F.log10((n + 0.5) / F.get(totals, F.col("word").bitwiseAND(F.lit(15)).cast("int")))).alias("more_rare"),
+                F.sum(F.log10((n + by_class[0]) / by_class[1])).alias("more_within"),
+                F.collect_list(F.col("at") * 256 + own_class).alias("late"),
             )
         )
+        more = lambda column: (F.col(column) + F.coalesce(f"more_{column.removeprefix('n_')}", F.lit(0))).alias(column)
+        sequences = scratch.save(
+            parts.where("word IS NULL").join(others, "row", "left")
+            .select("doc_id", "held_out", "n_tokens", more("n_known"), more("base"), more("within"), "classes", "late")
+            .mapInArrow(_completed, f"{figures}, classes binary"),
+            "sequences",
+        )
+        follow_ups = sequences.where("NOT held_out").select("classes").mapInArrow(_follow_ups, "cell long, n long")
+        after = np.zeros(ALL_CLASSES**2)
+        for cell, times in follow_ups.groupBy("cell").agg(F.sum("n")).collect():
+            after[cell] = times
+        transitions = _transitions(after.reshape(ALL_CLASSES, ALL_CLASSES))
+
+        def scored(batches: Batches) -> Batches:
+            for rows in batches:
+                scores = []
+                for ids in rows.column("classes"):
+                    own = np.frombuffer(ids.as_buffer(), np.uint8)
+                    scores.append(transitions[np.append(0, own[:-1]), own].sum())
+                kept = {c: rows.column(c) for c in ("doc_id", "held_out", "n_tokens", "n_known", "base", "within")}
+                yield batch(kept | {"between": np.array(scores, np.float64)})
+
         end_score = float(np.log10((ends + 0.5) / base_total))
-        result = (
-            documents.mapInArrow(
-                scored,
-                "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, rare double, classes double",
-            )
-            .join(others, "row", "left").na.fill(0)
-            .select(
-                shown_id("doc_id"),
-                "held_out",
-                "n_tokens",
-                (F.col("n_known") + F.col("more_known") + (1 if ends else 0)).alias("n_known"),
-                F.lit(train_tokens).cast("long").alias("train_tokens"),
-                (F.col("base") + F.col("more_base") + end_score).alias("base_score"),
-                (F.col("classes") + F.col("rare") + F.col("more_rare")).alias("score"),
-            )
+        result = sequences.mapInArrow(scored, f"{figures}, between double").select(
+            shown_id("doc_id"),
+            "held_out",
+            "n_tokens",
+            (F.col("n_known") + (1 if ends else 0)).alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (F.col("base") + end_score).alias("base_score"),
+            (F.col("between") + F.col("within")).alias("score"),
         )
         return scratch.keep(result, "text-scores")
 
