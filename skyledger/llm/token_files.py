@@ -28,6 +28,8 @@ from skyledger.plans.workspace import ScratchTables, new_run_folder
 END_ID = 0
 # Pre-tokens whose ids a process remembers before it starts anew.
 REMEMBERED = 2_500_000
+# Error of the quantiles between parts, as a share of all documents, however many parts there are.
+FINEST_QUANTILE = 1e-4
 
 # Lengths of the four codes that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -165,12 +167,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> TokenFile
         shared = spark.sparkContext.broadcast(ranks)
         spark.createDataFrame(batch_table(ids)).write.parquet(f"{folder}/ranks")
 
+        # Parts are ranges of doc_id, cut by its quantiles so that nothing is packed just to be sampled.
+        shares = [i / parts for i in range(1, parts)]
+        bounds = np.unique(encoded.approxQuantile("doc_id", shares, max(0.1 / parts, FINEST_QUANTILE)) if shares else [])
+
         def packed(batches: Batches) -> Batches:
             for rows in batches:
                 own = [np.frombuffer(ids.as_buffer(), "<u4") for ids in rows.column("ids")]
                 codes = [pack_ranks(shared.value[ids]) for ids in own]
                 yield batch(
                     {
+                        "part": np.searchsorted(bounds, rows.column("doc_id").to_numpy().astype(np.float64)).astype(np.int32),
                         "doc_id": rows.column("doc_id"),
                         "n_ids": np.array([len(ids) for ids in own], np.int64),
                         "control": pa.array([c for c, _ in codes], pa.binary()),
@@ -185,17 +192,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> TokenFile
                 yield rows.append_column("first", pa.array(first + np.cumsum(n) - n))
                 first += int(n.sum())
 
-        columns = "doc_id long, n_ids long, control binary, data binary"
-        # Parts are ranges of doc_id, cut by its quantiles so that nothing is packed just to be sampled.
-        shares = [i / parts for i in range(1, parts)]
-        bounds = sorted(set(encoded.approxQuantile("doc_id", shares, 0.1 / parts))) if shares else []
-        part = F.size(F.filter(F.lit([int(b) for b in bounds]).cast("array<bigint>"), lambda bound: bound < F.col("doc_id")))
+        columns = "part int, doc_id long, n_ids long, control binary, data binary"
         (
             encoded.mapInArrow(packed, columns)
-            .repartitionById(parts, part)
+            .repartitionById(parts, "part")
             .sortWithinPartitions("doc_id", "n_ids")
-            .withColumn("part", F.spark_partition_id())
-            .mapInArrow(placed, f"{columns}, part int, first long")
+            .mapInArrow(placed, f"{columns}, first long")
             .write.parquet(f"{folder}/documents")
         )
     return TokenFiles(folder)
