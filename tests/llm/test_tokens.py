@@ -20,6 +20,7 @@ from tests.llm.samples import documents, invented, save
 ODD = [
     "", " ", "  ", " a", "a ", "a  b", "a \n b", "a\n\nb", "a  b", "a  b", "a   b", "a　 b 　 ", "it's we'll  'x",
     "x<|endoftext|>y", "x  <|endoftext|> y", "x <|endoftext|>", "\x1c a \x1d\x1eb \x85 c", "漢字 かな 🙂 é", "a\tb \tc\r\n d", "1 22 a1 $5 !? ...", "x" * 5000,
+    "Yes.\nNo,\n\nwell.\n", "\nStart", "\n", "é.\nÀ", "a×.b÷,c", "don't. 'S.' we'Ll;", "(a)(b),c.d?!e", "a.\n", "x<|endoftext|>.\ny", "¡Así!\nß:\tq",
 ]
 
 
