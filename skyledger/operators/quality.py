@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.slices import in_slices
 from skyledger.functions.timetext import is_time_text, parse_time_text
 
 # Columns with a checked format; every other column has malformed = 0.
@@ -42,40 +43,36 @@ def _comparable(name: str) -> Column:
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values, malformed values, repeated rows.
 
-    All column statistics come from a single aggregation over the table; the
-    repeated-row count from one more (``count - count of distinct rows``).
+    Equal rows are counted first, then the values of each column as text, so that a format is
+    checked once per distinct value. An empty table has a row of zeros per column.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for name in df.columns:
-        c = F.col(f"`{name}`")
-        aggs.append(F.count(c).alias(f"{name}__filled"))
-        aggs.append(F.count_distinct(_comparable(name)).alias(f"{name}__distinct"))
-        ok = column_format_ok(name, c)
-        bad = F.count(F.when(c.isNotNull() & ~ok, F.lit(1))) if ok is not None else F.lit(0).cast("bigint")
-        aggs.append(bad.alias(f"{name}__malformed"))
-    # Both aggregates are single rows; they meet on a constant key.
-    stats = df.agg(*aggs).withColumn("__one", F.lit(1))
-    distinct = df.select(*[_comparable(name).alias(name) for name in df.columns]).distinct()
-    distinct_rows = distinct.agg(F.count(F.lit(1)).alias("__distinct_rows")).withColumn("__one", F.lit(1))
-    rows = []
-    for name in df.columns:
-        rows.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"`{name}__filled`").alias("filled"),
-                F.col(f"`{name}__distinct`").alias("distinct_values"),
-                F.col(f"`{name}__malformed`").alias("malformed"),
-            )
-        )
-    per_column = stats.select("__one", "__rows", F.explode(F.array(*rows)).alias("c"))
-    return per_column.join(distinct_rows, "__one").select(
-        F.lit(table_name).alias("table_name"),
-        F.col("c.column_name").alias("column_name"),
-        F.col("__rows").alias("row_count"),
-        (F.col("__rows") - F.col("c.filled")).alias("nulls"),
-        F.col("c.distinct_values").alias("distinct_values"),
-        F.col("c.malformed").cast("bigint").alias("malformed"),
-        (F.col("__rows") - F.col("__distinct_rows")).alias("duplicate_rows"),
+    names = df.columns
+    columns = [F.col(f"`{name}`") for name in names]
+    comparable = df.select(*[_comparable(name).alias(name) for name in names])
+    rows = in_slices(comparable, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    values = (
+        rows.select("__copies", *[c.cast("string").alias(name) for name, c in zip(names, columns)])
+        .unpivot("__copies", columns, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("__copies").alias("n"), F.sum(F.col("__copies") - 1).alias("repeats"))
+    )
+    formats = {name: column_format_ok(name, F.col("value")) for name in names}
+    malformed = reduce(
+        lambda a, b: a | b,
+        [(F.col("column_name") == name) & F.col("value").isNotNull() & ~ok for name, ok in formats.items() if ok is not None],
+        F.lit(False),
+    )
+    profile = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(malformed, F.col("n"))).alias("malformed"),
+        F.sum("repeats").alias("duplicate_rows"),
+    )
+    every_column = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    figures = ("row_count", "nulls", "distinct_values", "malformed", "duplicate_rows")
+    return every_column.join(profile, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in figures]
     )
 
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from skyledger import jobs
+from skyledger.operators.quality import profile_table
 from tests.conftest import data_root
 
 TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -46,3 +47,17 @@ def test_audit_matches_duckdb(spark, folder_name):
             ).fetchone()
             expected[(table, column)] = (rows, nulls, distinct, bad, rows - distinct_rows)
     assert got == expected
+
+
+def test_profile_of_repeated_and_of_no_rows(spark):
+    rows = [("OW", 1, "x"), ("OW", 1, "x"), ("OW", 1, "x"), ("ow", None, None), ("ow", None, None), (None, 2, "x")]
+    table = spark.createDataFrame(rows, "triptype string, `a.b` int, dep_time string")
+    got = {tuple(r) for r in profile_table(table, "t").collect()}
+    assert got == {("t", "triptype", 6, 1, 2, 2, 3), ("t", "a.b", 6, 2, 2, 0, 3), ("t", "dep_time", 6, 2, 1, 4, 3)}
+    got = {tuple(r) for r in profile_table(table.limit(0), "t").collect()}
+    assert got == {("t", name, 0, 0, 0, 0, 0) for name in table.columns}
+
+
+def test_rows_are_counted_in_slices(spark, capsys):
+    profile_table(spark.createDataFrame([("OW", 1)], "triptype string, n int"), "t").explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
