@@ -47,17 +47,18 @@ def searches_during_trips(itineraries: DataFrame, searches: DataFrame) -> DataFr
     without a buyer or a trip time, or whose trip ends before it starts, have no searches.
     """
     time = F.col("search_time")
-    second = F.date_trunc("second", time).cast("timestamp_ntz")
     hour = _hour_number(time)
-
-    def cell(kind: str, bucket: Column, *exact: Column) -> Column:
-        second, on_second = exact or (F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("boolean"))
-        return F.struct(F.lit(kind).alias("kind"), bucket.alias("bucket"), second.alias("second"), on_second.alias("on_second"))
-
-    cells = F.array(cell("day", F.floor(hour / 24).cast("int")), cell("hour", hour), cell("second", hour, second, second == time))
+    cells = F.concat(
+        _cells("day", F.array(F.floor(hour / 24).cast("int"))), _cells("hour", F.array(hour)), _cells("second", F.array(hour))
+    )
+    second = F.when(F.col("kind") == "second", F.date_trunc("second", time).cast("timestamp_ntz"))
+    # Searches are shuffled once, by the keys on which their counts meet the trips. Hardly two
+    # share a second, so counting them before that would save nothing.
     counts = (
         searches.where(F.col("phoneid").isNotNull() & time.isNotNull())
         .select("phoneid", "search_time", F.inline(cells))
+        .repartition("phoneid", "kind", "bucket")
+        .select("*", second.alias("second"), (second == time).alias("on_second"))
         .groupBy("phoneid", "kind", "bucket", "second", "on_second")
         .agg(F.count(F.lit(1)).alias("n"), F.min("search_time").alias("first"), F.max("search_time").alias("last"))
     )

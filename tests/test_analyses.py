@@ -147,6 +147,13 @@ def test_search_at_the_ends_of_a_trip(spark):
     assert got == {1: ("d", 7, time(times[1]), time(times[7])), 2: ("d", 2, time(times[3]), time(times[3]))}
 
 
+def test_searches_are_shuffled_once(spark, capsys):
+    trips = spark.createDataFrame([], "order_id long, user_id string, first_dep_time timestamp_ntz, last_arr_time timestamp_ntz")
+    searches = spark.createDataFrame([], "phoneid string, search_time timestamp_ntz")
+    searches_during_trips(trips.hint("merge"), searches.hint("merge")).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(phoneid") == 1
+
+
 def test_erasure_keeps_the_sales(spark, tmp_path):
     s = load_sources(spark, os.path.join(data_root(), "odd"))
     listed = [r[0] for r in s.orders.where("user_id IS NOT NULL").groupBy(F.trim("user_id")).count().orderBy("count").collect()][-20:]
