@@ -42,3 +42,12 @@ def test_odd_tables(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     assert lattice.encode_texts(documents(spark, []), model).count() == 0
     assert sorted(len(r.ids) for r in lattice.encode_texts(documents(spark, [(None, "a"), (1, "a b"), (1, "a b"), (2, None)]), model).collect()) == [0, 1, 2, 2]
+
+
+def test_documents_are_neither_shuffled_nor_written_on_the_way(spark, tmp_path, capsys):
+    docs = load_documents(spark, save(documents(spark, invented(50, seed=3)), tmp_path))
+    encoded = lattice.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"), decode=True)
+    capsys.readouterr()
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan, plan
